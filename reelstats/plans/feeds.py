@@ -140,6 +140,10 @@ SELECT department, count(*) AS n, CAST(sum(salary) AS BIGINT) AS total, avg(sala
 FROM {VALID_SALARIES_SQL} GROUP BY department"""
 
 
+DEPARTMENT_TOTALS_SQL = f"""
+SELECT department, count(*) AS n, CAST(sum(salary) AS BIGINT) AS total FROM {VALID_SALARIES_SQL} GROUP BY department"""
+
+
 def salary_group_stats_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department: n, mean, exact lower median and sample standard deviation."""
     good = _valid_salaries(spark, tables_dir)

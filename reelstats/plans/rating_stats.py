@@ -236,3 +236,11 @@ SELECT user_id, movie_id,
        arg_max(ingested_at, (coalesce(rated_at, TIMESTAMP '0001-01-01'), ingested_at, rating)) AS ingested_at,
        count(*) AS n_versions
 FROM {VALID_RATINGS_SQL} v GROUP BY user_id, movie_id"""
+
+CURRENT_RATINGS_SQL = f"""
+SELECT user_id, movie_id, rating, rated_at, ingested_at FROM ({RATINGS_LATEST_PER_PAIR_SQL})"""
+
+DAILY_RATING_COUNTS_SQL = f"""
+SELECT CAST(rated_at AS DATE) AS day, count(*) AS n_ratings, avg(rating) AS avg_rating,
+       count(*) FILTER (WHERE ingested_at > rated_at + INTERVAL 24 HOURS) AS n_late
+FROM {VALID_RATINGS_SQL} v WHERE rated_at IS NOT NULL GROUP BY 1"""

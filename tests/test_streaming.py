@@ -13,10 +13,7 @@ from reelstats.plans import corpus, feeds, rating_stats
 from reelstats.streaming import jobs as J
 from tests.oracle import assert_same, duckdb_result
 
-DAILY_SQL = """
-SELECT CAST(rated_at AS DATE) AS day, count(*) AS n_ratings, avg(rating) AS avg_rating,
-       count(*) FILTER (WHERE ingested_at > rated_at + INTERVAL 24 HOURS) AS n_late
-FROM (SELECT DISTINCT * FROM movie_ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL) GROUP BY 1"""
+DAILY_SQL = rating_stats.DAILY_RATING_COUNTS_SQL
 
 
 @pytest.fixture()
@@ -33,8 +30,7 @@ def test_word_counts_equal_batch(spark, sf001, out):
 
 
 def test_department_totals_equal_batch(spark, odd_dir, out):
-    sql = f"SELECT department, count(*) AS n, CAST(sum(salary) AS BIGINT) AS total FROM {feeds.VALID_SALARIES_SQL} GROUP BY 1"
-    assert_same(J.streaming_department_totals(spark, odd_dir, out_dir=out), duckdb_result(odd_dir, sql))
+    assert_same(J.streaming_department_totals(spark, odd_dir, out_dir=out), duckdb_result(odd_dir, feeds.DEPARTMENT_TOTALS_SQL))
 
 
 def test_item_stats_equal_batch(spark, odd_dir, out):
@@ -47,8 +43,8 @@ def test_daily_counts(spark, odd_dir, out):
 
 
 def test_latest_upsert_equals_batch(spark, odd_dir, out):
-    sql = f"SELECT user_id, movie_id, rating, rated_at, ingested_at FROM ({rating_stats.RATINGS_LATEST_PER_PAIR_SQL})"
-    assert_same(J.streaming_latest_ratings_upsert(spark, odd_dir, out_dir=out), duckdb_result(odd_dir, sql))
+    assert_same(J.streaming_latest_ratings_upsert(spark, odd_dir, out_dir=out),
+                duckdb_result(odd_dir, rating_stats.CURRENT_RATINGS_SQL))
 
 
 def test_stream_ingest_equals_batch(spark, odd_dir, out):
@@ -69,8 +65,7 @@ def test_restart_over_many_batches(spark, odd_dir, tmp_path):
     out = str(tmp_path / "out")
     first = J.streaming_department_totals(spark, src, out_dir=out, max_files_per_trigger=1)
     again = J.streaming_department_totals(spark, src, out_dir=out, max_files_per_trigger=3)
-    sql = f"SELECT department, count(*) AS n, CAST(sum(salary) AS BIGINT) AS total FROM {feeds.VALID_SALARIES_SQL} GROUP BY 1"
-    expected = duckdb_result(odd_dir, sql)
+    expected = duckdb_result(odd_dir, feeds.DEPARTMENT_TOTALS_SQL)
     assert_same(first, expected)
     assert_same(again, expected)
 
