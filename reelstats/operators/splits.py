@@ -32,6 +32,23 @@ def test_part(triples: DataFrame, fraction: float, seed: int = 1) -> DataFrame:
     return triples.where(~in_training(split_hash("user_id", "movie_id", seed), fraction))
 
 
+def sample_by(df: DataFrame, by: str, fractions: DataFrame | float, seed: int = 1) -> DataFrame:
+    """Rows kept with a per-stratum probability, by key hash rather than a random draw.
+
+    ``fractions`` is a single fraction or a ``(<by>, fraction)`` table; strata missing from
+    the table get 0.  The table has one row per stratum and is broadcast only when measured
+    small.  A row is kept when its split hash is below fraction * 2**32, so the sample is
+    the same on every run and partitioning.
+    """
+    h = split_hash("user_id", "movie_id", seed)
+    if not isinstance(fractions, DataFrame):
+        return df.where(in_training(h, float(fractions)))
+    from reelstats.operators.common import bounded_broadcast
+
+    f = bounded_broadcast(fractions.select(by, F.col("fraction").cast("double").alias("_f")))
+    return df.join(f, by, "left").where(h < F.coalesce(F.col("_f"), F.lit(0.0)) * HASH_SPACE).drop("_f")
+
+
 def split_flags(triples: DataFrame, fractions: dict[str, float], seed: int = 1) -> DataFrame:
     """Adds one boolean ``in_train_<name>`` column per named fraction."""
     h = split_hash("user_id", "movie_id", seed)

@@ -9,7 +9,7 @@ from reelstats.operators import words as Wd
 from reelstats.operators.common import bounded_broadcast, top_k
 from reelstats.sources import read_table, write_table
 
-# The search terms of the original term-count exercise, in its order.
+# Default search terms of the term-count jobs, in their listed order.
 DEFAULT_TERMS = ["Shakespeare", "What", "The", "Lord", "Library", "GUTENBERG", "WILLIAM", "COLLEGE", "WORLD"]
 
 # Normalised words of a line in DuckDB.  Java lower-cases a word-final capital sigma to the

@@ -167,7 +167,7 @@ SELECT user_id, count(*) AS n, sqrt(avg((rating - prediction) ^ 2)) AS rmse, avg
 FROM {_BASELINE_SCORED_SQL} WHERE split = '80/20' GROUP BY user_id"""
 
 
-def reference_ranking_metrics(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 1) -> DataFrame:
+def scorable_list_metrics(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 1) -> DataFrame:
     """Precision, recall and F1 at ``k`` of each user's scorable test movies, per split."""
     tri = triples(spark, tables_dir)
     parts = []
@@ -177,7 +177,7 @@ def reference_ranking_metrics(spark: SparkSession, tables_dir: str, k: int = 10,
     return parts[0].unionByName(parts[1])
 
 
-REFERENCE_RANKING_METRICS_SQL = f"""
+SCORABLE_LIST_METRICS_SQL = f"""
 WITH t AS (SELECT s.split, user_id, movie_id, h < f * 4294967296 AS tr FROM {HASHED_SQL}, {_SPLITS_SQL}),
 pu AS (SELECT split, user_id, count(DISTINCT movie_id) AS t,
         count(DISTINCT movie_id) FILTER (WHERE movie_id IN (SELECT movie_id FROM t t2 WHERE t2.split = t.split AND t2.tr)

@@ -25,9 +25,9 @@ def integer_value(line: Column | str) -> Column:
 
 
 def parse_integer_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``value`` and ``status`` ('good' or 'bad') to integer lines."""
+    """Adds ``value`` and ``status`` ('good' or 'bad') to integer lines (any other columns kept)."""
     v = integer_value("line")
-    return lines.select(*LINE_COLUMNS, v.alias("value")).withColumn(
+    return lines.select("*", v.alias("value")).withColumn(
         "status", F.when(F.col("value").isNotNull(), F.lit(GOOD)).otherwise(F.lit(BAD))
     )
 
@@ -48,9 +48,9 @@ def salary_fields(line: Column | str) -> tuple[Column, Column]:
 
 
 def parse_salary_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``department``, ``salary`` and ``status`` to payroll lines."""
+    """Adds ``department``, ``salary`` and ``status`` to payroll lines (any other columns kept)."""
     dept, salary = salary_fields("line")
-    return lines.select(*LINE_COLUMNS, dept.alias("department"), salary.alias("salary")).withColumn(
+    return lines.select("*", dept.alias("department"), salary.alias("salary")).withColumn(
         "status", F.when(F.col("salary").isNotNull(), F.lit(GOOD)).otherwise(F.lit(BAD))
     )
 
@@ -101,5 +101,6 @@ def parse_rating_lines(lines: DataFrame, header_rows_limit: int = 2_000_000) ->
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Rejected lines with their source position and text."""
-    return parsed.where(F.col("status") == BAD).select("line_id", "file_name", "line_no", "line")
+    """Rejected lines with their source position (the columns present of it) and text."""
+    keep = [c for c in LINE_COLUMNS if c in parsed.columns]
+    return parsed.where(F.col("status") == BAD).select(*keep)

@@ -17,7 +17,7 @@ CASES = [
     (P.split_user_coverage, P.SPLIT_USER_COVERAGE_SQL),
     (P.item_mean_baseline_metrics, P.ITEM_MEAN_BASELINE_METRICS_SQL),
     (P.per_user_baseline_error, P.PER_USER_BASELINE_ERROR_SQL),
-    (P.reference_ranking_metrics, P.REFERENCE_RANKING_METRICS_SQL),
+    (P.scorable_list_metrics, P.SCORABLE_LIST_METRICS_SQL),
     (P.baseline_ranking_metrics, P.BASELINE_RANKING_METRICS_SQL),
 ]
 
