@@ -184,6 +184,7 @@ def recommend_for_users(model: RatingsModel, enc: EncodedRatings, wanted: DataFr
     else:
         users = users.withColumn("_fetch", F.col("n"))
     users = users.withColumn("_tier", _tier(F.col("_fetch"))).checkpoint()
+    # At most log2(catalogue size) + 1 distinct classes come back to the driver.
     tiers = [r["_tier"] for r in users.select("_tier").distinct().collect()]
     parts = []
     for t in sorted(tiers):

@@ -69,14 +69,18 @@ def split_evaluation_job(spark: SparkSession, tables_dir: str, k: int = 10, out_
         f = fitted(spark, tables_dir, frac)
         scored = Fz.predict(f.model, f.enc, f.test)
         err = M.regression_metrics(scored).withColumnRenamed("n", "n_scored")
-        rank = M.coverage_ranking_metrics(f.test, f.train, k).select("precision", "recall", "f1")
-        sizes = spark.range(1).select(
+        rank = M.coverage_ranking_metrics(f.test, f.train, k)
+        # Sizes and ranking metrics are one-row aggregates, attached as scalar subqueries.
+        r = rank.select(F.struct("precision", "recall", "f1")).scalar()
+        parts.append(err.select(
+            F.lit(name).alias("split"),
             f.train.select(F.count(F.lit(1))).scalar().alias("n_train"),
             f.test.select(F.count(F.lit(1))).scalar().alias("n_test"),
-        )
-        row = sizes.join(err, how="cross").join(rank, how="cross")
-        parts.append(row.select(F.lit(name).alias("split"), "n_train", "n_test", "n_scored", "rmse", "mae", "mse",
-                                "precision", "recall", "f1"))
+            "n_scored", "rmse", "mae", "mse",
+            r.getField("precision").alias("precision"),
+            r.getField("recall").alias("recall"),
+            r.getField("f1").alias("f1"),
+        ))
     return write_table(parts[0].unionByName(parts[1]), "split_evaluation", out_dir)
 
 
