@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.session import checkpoint_root
+
 # Broadcast a join side only when its row count has been measured at or below this bound.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else a plain join side.
 
-    The count is an action on the (small, pre-aggregated) side only.  Above the bound the
-    join falls back to a shuffle, where adaptive execution can still pick a broadcast or
-    split skewed partitions at run time.
+    The side (a pre-aggregated table) is first written with a reliable checkpoint, so the
+    count and the join both read the stored rows instead of computing them twice, and a
+    lost executor does not force a recomputation.  Above the bound the join falls back to
+    a shuffle, where adaptive execution can still pick a broadcast or split skewed
+    partitions at run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    checkpoint_root(df.sparkSession)
+    side = df.checkpoint(eager=True)
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
 
 
 def ranked(df: DataFrame, partition_by: list[str], order_by: list, k: int | None, pos: str = "pos") -> DataFrame:
@@ -52,6 +58,7 @@ def dense_index(df: DataFrame, col: str, index_col: str = "idx") -> DataFrame:
     per partition, so bounded) give each partition an offset.  The numbering is made
     stable with a reliable checkpoint, since a recomputation could order rows differently.
     """
+    checkpoint_root(df.sparkSession)
     ids = df.select(col).where(F.col(col).isNotNull()).distinct()
     ids = ids.select(col, F.monotonically_increasing_id().alias("_m")).checkpoint()
     parts = ids.select(F.shiftright("_m", 33).alias("_p"), F.col("_m").bitwiseAND((1 << 33) - 1).alias("_r"), col)

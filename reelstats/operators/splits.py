@@ -19,6 +19,26 @@ def with_hash(triples: DataFrame, seed: int = 1) -> DataFrame:
     return triples.withColumn("h", split_hash("user_id", "movie_id", seed))
 
 
+def hashed(triples: DataFrame, seed: int = 1) -> DataFrame:
+    """Triples with their split hash ``h``, stored once with a reliable checkpoint.
+
+    Every split of a job is then a filter over the stored rows, instead of a new scan,
+    deduplication and hashing of the ratings for each training or test use.
+    """
+    from reelstats.session import checkpoint_root
+
+    checkpoint_root(triples.sparkSession)
+    return with_hash(triples, seed).checkpoint()
+
+
+def train_of(hashed_triples: DataFrame, fraction: float) -> DataFrame:
+    return hashed_triples.where(in_training(F.col("h"), fraction)).drop("h")
+
+
+def test_of(hashed_triples: DataFrame, fraction: float) -> DataFrame:
+    return hashed_triples.where(~in_training(F.col("h"), fraction)).drop("h")
+
+
 def train_part(triples: DataFrame, fraction: float, seed: int = 1) -> DataFrame:
     return triples.where(in_training(split_hash("user_id", "movie_id", seed), fraction))
 
@@ -71,8 +91,12 @@ def exact_split(triples: DataFrame, num: int = 4, den: int = 5, seed: int = 1, b
 
     A user holding a third of all rows is thereby spread over up to 2**bucket_bits tasks.
     """
+    from reelstats.session import checkpoint_root
+
+    checkpoint_root(triples.sparkSession)
     h = split_hash("user_id", "movie_id", seed)
-    rows = triples.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 32 - bucket_bits))
+    # Stored once: the rows feed both the bucket counts and the ranking join.
+    rows = triples.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 32 - bucket_bits)).checkpoint()
     counts = rows.groupBy("user_id", "_b").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -18,7 +18,7 @@ from reelstats.operators import factorization as Fz
 from reelstats.operators import metrics as M
 from reelstats.operators import splits as Sp
 from reelstats.operators.common import bounded_broadcast
-from reelstats.plans.splits import triples
+from reelstats.plans.splits import hashed_triples
 from reelstats.sources import read_table, write_table
 
 
@@ -38,9 +38,8 @@ def fitted(spark: SparkSession, tables_dir: str, fraction: float = 0.8, setting:
     """ALS fitted on the training triples of a split (memoised per application)."""
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), fraction, setting, seed, blocks)
     if key not in _FITTED:
-        tri = triples(spark, tables_dir)
-        train = Sp.train_part(tri, fraction, seed).checkpoint()
-        test = Sp.test_part(tri, fraction, seed)
+        tri = hashed_triples(spark, tables_dir, seed)
+        train, test = Sp.train_of(tri, fraction), Sp.test_of(tri, fraction)
         enc = Fz.encode_ratings(train)
         enc.data = enc.data.checkpoint()
         _FITTED[key] = Fitted(train, test, enc, Fz.fit(enc, setting, seed, blocks))

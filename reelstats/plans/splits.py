@@ -15,6 +15,7 @@ from reelstats.operators import metrics as M
 from reelstats.operators import splits as Sp
 from reelstats.operators.common import bounded_broadcast
 from reelstats.operators.ratings import rating_triples
+from reelstats.session import checkpoint_root
 from reelstats.sources import read_table, write_table
 
 TRIPLES_SQL = "(SELECT DISTINCT user_id, movie_id, rating FROM movie_ratings WHERE rating IS NOT NULL)"
@@ -26,6 +27,10 @@ def triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_triples(read_table(spark, tables_dir, "movie_ratings"))
 
 
+def hashed_triples(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
+    return Sp.hashed(triples(spark, tables_dir), seed)
+
+
 def ratings_stratified_split(spark: SparkSession, tables_dir: str, seed: int = 1, out_dir: str | None = None) -> DataFrame:
     """Train/test flags of every triple for the 80/20 and 70/30 splits; written as a table."""
     flags = Sp.split_flags(triples(spark, tables_dir), {"80": 0.8, "70": 0.7}, seed)
@@ -79,36 +84,34 @@ FROM {HASHED_SQL}"""
 
 def split_user_coverage(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """Per split: users, and the test users, movies and triples that have no training data."""
-    flags = Sp.split_flags(triples(spark, tables_dir), {"80": 0.8, "70": 0.7}, seed).cache()
+    checkpoint_root(spark)
+    flags = Sp.split_flags(triples(spark, tables_dir), {"80": 0.8, "70": 0.7}, seed).checkpoint()
     parts = []
-    try:
-        for name, col in (("80/20", "in_train_80"), ("70/30", "in_train_70")):
-            tr = F.col(col)
-            users = flags.groupBy("user_id").agg(F.max(tr).alias("u_tr"), F.max(~tr).alias("u_te"))
-            movies = flags.groupBy("movie_id").agg(F.max(tr).alias("m_tr"))
-            test = flags.where(~tr)
-            cold = (
-                test.join(bounded_broadcast(movies), "movie_id")
-                .join(users.select("user_id", "u_tr"), "user_id")
-                .agg(F.count_if(~F.col("u_tr") | ~F.col("m_tr")).alias("n_test_cold"))
-            )
-            unseen_movies = test.select("movie_id").distinct().join(movies.where(~F.col("m_tr")), "movie_id", "left_semi")
-            u = users.agg(
-                F.count(F.lit(1)).alias("n_users"),
-                F.count_if("u_tr").alias("n_users_train"),
-                F.count_if("u_te").alias("n_users_test"),
-                F.count_if(F.col("u_te") & ~F.col("u_tr")).alias("n_test_users_unseen"),
+    for name, col in (("80/20", "in_train_80"), ("70/30", "in_train_70")):
+        tr = F.col(col)
+        users = flags.groupBy("user_id").agg(F.max(tr).alias("u_tr"), F.max(~tr).alias("u_te"))
+        movies = flags.groupBy("movie_id").agg(F.max(tr).alias("m_tr"))
+        test = flags.where(~tr)
+        cold = (
+            test.join(bounded_broadcast(movies), "movie_id")
+            .join(users.select("user_id", "u_tr"), "user_id")
+            .agg(F.count_if(~F.col("u_tr") | ~F.col("m_tr")).alias("n_test_cold"))
+        )
+        unseen_movies = test.select("movie_id").distinct().join(movies.where(~F.col("m_tr")), "movie_id", "left_semi")
+        u = users.agg(
+            F.count(F.lit(1)).alias("n_users"),
+            F.count_if("u_tr").alias("n_users_train"),
+            F.count_if("u_te").alias("n_users_test"),
+            F.count_if(F.col("u_te") & ~F.col("u_tr")).alias("n_test_users_unseen"),
+        )
+        parts.append(
+            u.select(
+                F.lit(name).alias("split"), "*",
+                unseen_movies.select(F.count(F.lit(1))).scalar().alias("n_test_movies_unseen"),
+                cold.scalar().alias("n_test_cold"),
             )
-            parts.append(
-                u.select(
-                    F.lit(name).alias("split"), "*",
-                    unseen_movies.select(F.count(F.lit(1))).scalar().alias("n_test_movies_unseen"),
-                    cold.scalar().alias("n_test_cold"),
-                )
-            )
-        return parts[0].unionByName(parts[1]).checkpoint()
-    finally:
-        flags.unpersist()
+        )
+    return parts[0].unionByName(parts[1])
 
 
 SPLIT_USER_COVERAGE_SQL = f"""
@@ -135,10 +138,10 @@ def cv_fold_assignment(spark: SparkSession, tables_dir: str, folds: int = 5, see
 # ------------------------------------------------------------------ model-free baselines
 def item_mean_baseline_metrics(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """RMSE, MAE and MSE of the per-movie mean predictor on both holdouts."""
-    tri = triples(spark, tables_dir)
+    tri = hashed_triples(spark, tables_dir, seed)
     parts = []
     for name, f in Sp.SPLITS.items():
-        scored = M.item_mean_scores(Sp.train_part(tri, f, seed), Sp.test_part(tri, f, seed))
+        scored = M.item_mean_scores(Sp.train_of(tri, f), Sp.test_of(tri, f))
         parts.append(M.regression_metrics(scored).select(F.lit(name).alias("split"), "*"))
     return parts[0].unionByName(parts[1])
 
@@ -157,8 +160,8 @@ SELECT split, count(*) AS n, sqrt(avg((rating - prediction) ^ 2)) AS rmse, avg(a
 
 def per_user_baseline_error(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """Per-user RMSE and MAE of the per-movie mean predictor on the 80/20 holdout."""
-    tri = triples(spark, tables_dir)
-    scored = M.item_mean_scores(Sp.train_part(tri, 0.8, seed), Sp.test_part(tri, 0.8, seed))
+    tri = hashed_triples(spark, tables_dir, seed)
+    scored = M.item_mean_scores(Sp.train_of(tri, 0.8), Sp.test_of(tri, 0.8))
     return M.regression_metrics(scored, by=["user_id"]).select("user_id", "n", "rmse", "mae")
 
 
@@ -169,10 +172,10 @@ FROM {_BASELINE_SCORED_SQL} WHERE split = '80/20' GROUP BY user_id"""
 
 def scorable_list_metrics(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 1) -> DataFrame:
     """Precision, recall and F1 at ``k`` of each user's scorable test movies, per split."""
-    tri = triples(spark, tables_dir)
+    tri = hashed_triples(spark, tables_dir, seed)
     parts = []
     for name, f in Sp.SPLITS.items():
-        m = M.coverage_ranking_metrics(Sp.test_part(tri, f, seed), Sp.train_part(tri, f, seed), k)
+        m = M.coverage_ranking_metrics(Sp.test_of(tri, f), Sp.train_of(tri, f), k)
         parts.append(m.select(F.lit(name).alias("split"), "n_users", "precision", "recall", "f1"))
     return parts[0].unionByName(parts[1])
 
@@ -192,8 +195,8 @@ SELECT split, n_users, precision, recall,
 def baseline_ranking_metrics(spark: SparkSession, tables_dir: str, k: int = 10, threshold: float = 4.0,
                              seed: int = 1) -> DataFrame:
     """Precision, recall and F1 at ``k`` with test movies ranked by their mean training rating."""
-    tri = triples(spark, tables_dir)
-    train, test = Sp.train_part(tri, 0.8, seed), Sp.test_part(tri, 0.8, seed)
+    tri = hashed_triples(spark, tables_dir, seed)
+    train, test = Sp.train_of(tri, 0.8), Sp.test_of(tri, 0.8)
     means = train.groupBy("movie_id").agg(F.avg("rating").alias("score"))
     scores = test.select("user_id", "movie_id").distinct().join(bounded_broadcast(means), "movie_id")
     return M.scored_ranking_metrics(test, scores, k, threshold).select("n_users", "precision", "recall", "f1")
