@@ -137,3 +137,8 @@ def top_words_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     """
     counts = Wd.clean_word_counts(_lines(spark, tables_dir))
     return top_k(counts, [F.desc("n"), F.asc("word")], k).select("pos", "word", F.col("n").alias("n_est"))
+
+
+TOP_WORDS_APPROX_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS pos, word, n AS n_est
+FROM (SELECT word, count(*) AS n FROM {CLEAN_TOKENS_SQL} GROUP BY word) ORDER BY n DESC, word LIMIT 100"""

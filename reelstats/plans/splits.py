@@ -135,6 +135,12 @@ def cv_fold_assignment(spark: SparkSession, tables_dir: str, folds: int = 5, see
     return Sp.with_folds(train, folds, seed).select("user_id", "movie_id", "rating", "fold")
 
 
+CV_FOLD_ASSIGNMENT_SQL = f"""
+SELECT user_id, movie_id, rating,
+       CAST(('0x' || substr(md5('fold:1:' || user_id || ':' || movie_id), 1, 8))::BIGINT % 5 AS INTEGER) AS fold
+FROM {HASHED_SQL} WHERE h < 0.8 * 4294967296"""
+
+
 # ------------------------------------------------------------------ model-free baselines
 def item_mean_baseline_metrics(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """RMSE, MAE and MSE of the per-movie mean predictor on both holdouts."""

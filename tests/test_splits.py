@@ -19,6 +19,7 @@ CASES = [
     (P.per_user_baseline_error, P.PER_USER_BASELINE_ERROR_SQL),
     (P.scorable_list_metrics, P.SCORABLE_LIST_METRICS_SQL),
     (P.baseline_ranking_metrics, P.BASELINE_RANKING_METRICS_SQL),
+    (P.cv_fold_assignment, P.CV_FOLD_ASSIGNMENT_SQL),
 ]
 
 
