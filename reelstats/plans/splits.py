@@ -92,10 +92,13 @@ def split_user_coverage(spark: SparkSession, tables_dir: str, seed: int = 1) ->
         users = flags.groupBy("user_id").agg(F.max(tr).alias("u_tr"), F.max(~tr).alias("u_te"))
         movies = flags.groupBy("movie_id").agg(F.max(tr).alias("m_tr"))
         test = flags.where(~tr)
-        cold = (
-            test.join(bounded_broadcast(movies), "movie_id")
-            .join(users.select("user_id", "u_tr"), "user_id")
-            .agg(F.count_if(~F.col("u_tr") | ~F.col("m_tr")).alias("n_test_cold"))
+        # Test triples are counted per user first (with the movie flag from a size-checked
+        # broadcast), so the user lookup joins one row per user on each side.
+        per_user_test = test.join(bounded_broadcast(movies), "movie_id").groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("m_tr")).alias("_cold_movie")
+        )
+        cold = per_user_test.join(users.select("user_id", "u_tr"), "user_id").agg(
+            F.sum(F.when(F.col("u_tr"), F.col("_cold_movie")).otherwise(F.col("_n"))).alias("n_test_cold")
         )
         unseen_movies = test.select("movie_id").distinct().join(movies.where(~F.col("m_tr")), "movie_id", "left_semi")
         u = users.agg(
