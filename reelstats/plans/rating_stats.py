@@ -244,3 +244,53 @@ DAILY_RATING_COUNTS_SQL = f"""
 SELECT CAST(rated_at AS DATE) AS day, count(*) AS n_ratings, avg(rating) AS avg_rating,
        count(*) FILTER (WHERE ingested_at > rated_at + INTERVAL 24 HOURS) AS n_late
 FROM {VALID_RATINGS_SQL} v WHERE rated_at IS NOT NULL GROUP BY 1"""
+
+
+def user_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's number of valid ratings and mean rating per genre, against their overall mean.
+
+    Genres come from the catalogue (a movie counts for each of its genres; movies without
+    genres or absent from the catalogue add nothing).  The catalogue is a fixed-size table,
+    broadcast only when measured small.
+    """
+    valid = _valid(spark, tables_dir)
+    genres = (
+        read_table(spark, tables_dir, "movies")
+        .select("movie_id", F.explode("genres").alias("genre"))
+        .where(F.col("genre").isNotNull())
+        .distinct()
+    )
+    user_mean = valid.groupBy("user_id").agg(F.avg("rating").alias("user_avg"))
+    per_genre = valid.join(bounded_broadcast(genres), "movie_id").groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
+    )
+    return per_genre.join(user_mean, "user_id").select(
+        "user_id", "genre", "n_ratings", "avg_rating", (F.col("avg_rating") - F.col("user_avg")).alias("lift")
+    )
+
+
+USER_GENRE_AFFINITY_SQL = f"""
+WITH v AS {VALID_RATINGS_SQL},
+g AS (SELECT DISTINCT movie_id, genre FROM (SELECT movie_id, unnest(genres) AS genre FROM movies) WHERE genre IS NOT NULL),
+u AS (SELECT user_id, avg(rating) AS user_avg FROM v GROUP BY user_id)
+SELECT v.user_id, g.genre, count(*) AS n_ratings, avg(v.rating) AS avg_rating, avg(v.rating) - any_value(u.user_avg) AS lift
+FROM v JOIN g USING (movie_id) JOIN u USING (user_id) GROUP BY v.user_id, g.genre"""
+
+
+def rating_time_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ratings per calendar month of ``rated_at``: count, mean and late arrivals.
+
+    A rating is late when it was ingested more than 24 hours after it was rated; rows
+    without a rating time are left out.
+    """
+    valid = _valid(spark, tables_dir).where(F.col("rated_at").isNotNull())
+    late = F.col("ingested_at") > F.col("rated_at") + F.expr("INTERVAL 24 HOURS")
+    return valid.groupBy(F.trunc(F.to_date("rated_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"), F.count_if(late).alias("n_late")
+    )
+
+
+RATING_TIME_PROFILE_SQL = f"""
+SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n_ratings, avg(rating) AS avg_rating,
+       count(*) FILTER (WHERE ingested_at > rated_at + INTERVAL 24 HOURS) AS n_late
+FROM {VALID_RATINGS_SQL} v WHERE rated_at IS NOT NULL GROUP BY 1"""

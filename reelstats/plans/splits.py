@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.functions.hashing import HASH_SPACE, in_training, split_hash
+from reelstats.functions.hashing import in_training, split_hash
 from reelstats.operators import metrics as M
 from reelstats.operators import splits as Sp
 from reelstats.operators.common import bounded_broadcast

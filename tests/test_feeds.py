@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelstats.plans import feeds as P
 from reelstats.sources.lines import parse_integer_lines, parse_rating_lines, parse_salary_lines

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from reelstats.operators import factorization as Fz
 from reelstats.operators import tuning as T
 from reelstats.plans import model as Mo
-from reelstats.plans import tuning as Tu
 
 
 @pytest.fixture(scope="module")

@@ -24,6 +24,8 @@ CASES = [
     (P.user_top_ratings, P.USER_TOP_RATINGS_SQL),
     (P.repeated_rating_pairs, P.REPEATED_RATING_PAIRS_SQL),
     (P.ratings_latest_per_pair, P.RATINGS_LATEST_PER_PAIR_SQL),
+    (P.user_genre_affinity, P.USER_GENRE_AFFINITY_SQL),
+    (P.rating_time_profile, P.RATING_TIME_PROFILE_SQL),
 ]
 
 

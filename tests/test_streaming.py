@@ -4,7 +4,6 @@ loses nor double-counts rows, whatever the batching."""
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 
 import pytest
