@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import ratings as R
 from reelstats.operators.common import bounded_broadcast, ranked, top_k
+from reelstats.session import checkpoint_root
 from reelstats.sources import read_table, write_table
 
 VALID_RATINGS_SQL = """(SELECT DISTINCT movie_id, rating, user_id, rated_at, ingested_at
@@ -140,21 +141,25 @@ def ratings_sparsity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``distinct`` followed by ``count`` (a hash shuffle of keys, no per-row expansion).
     """
     raw = read_table(spark, tables_dir, "movie_ratings").select(*R.RATING_COLUMNS)
-    valid = R.valid_ratings(raw)
+    checkpoint_root(spark)
+    # One deduplication of all rows, stored; the valid ratings are its rows with a rating.
+    rows = raw.distinct().checkpoint()
+    valid = rows.where(F.col("rating").isNotNull())
     catalogue = read_table(spark, tables_dir, "movies").select("movie_id").distinct()
     rated = valid.select("movie_id").distinct()
 
     def count(df: DataFrame):
         return df.select(F.count(F.lit(1))).scalar()
 
-    n_rows = count(raw)
+    raw_counts = raw.select(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(F.col("rating").isNull()).alias("nulls"))).scalar()
+    n_rows = raw_counts.getField("n")
     n_pairs = count(valid.select("user_id", "movie_id").distinct())
     n_users = count(valid.select("user_id").distinct())
     n_movies = count(rated)
     return spark.range(1).select(
         n_rows.alias("n_rows"),
-        (n_rows - count(raw.distinct())).alias("n_repeat_rows"),
-        raw.where(F.col("rating").isNull()).select(F.count(F.lit(1))).scalar().alias("n_null_rating"),
+        (n_rows - count(rows)).alias("n_repeat_rows"),
+        raw_counts.getField("nulls").alias("n_null_rating"),
         count(valid).alias("n_ratings"),
         n_pairs.alias("n_pairs"),
         n_users.alias("n_users"),
