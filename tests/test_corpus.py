@@ -34,6 +34,7 @@ def _lines(spark, texts):
 
 
 def test_normalisation_cases(spark):
+    # Made-up text lines with punctuation, accents, Greek and unusual white space.
     texts = ["Lord, don't  well-known\tsnake_case", "Größe ÉTÉ ΟΔΟΣ", "", "  ", "x y\u0085z"]
     got = [(r.line_id, r.pos, r.word) for r in Wd.normalized_tokens(_lines(spark, texts), keep=["line_id"]).collect()]
     assert got == [(1, 1, "lord"), (1, 2, "dont"), (1, 3, "wellknown"), (1, 4, "snake_case"),
@@ -42,6 +43,7 @@ def test_normalisation_cases(spark):
 
 
 def test_raw_tokens_keep_empties(spark):
+    # Made-up text lines with doubled, leading and trailing spaces.
     texts = ["The  the, The", " a ", ""]
     got = {r.word: r.n for r in Wd.raw_word_counts(_lines(spark, texts)).collect()}
     assert got == {"The": 2, "": 4, "the,": 1, "a": 1}
@@ -49,6 +51,7 @@ def test_raw_tokens_keep_empties(spark):
 
 
 def test_term_lists(spark):
+    # Made-up lines and term list.
     lines = _lines(spark, ["The the THE, Lord's", "What?"])
     terms = Wd.term_table(spark, ["The", "the", "Lord's", "two words", "!!", "What"])
     raw = {r.term: r.n for r in Wd.raw_term_counts(lines, terms).collect()}

@@ -36,6 +36,7 @@ def _lines(spark, texts, file_name="f.txt"):
 
 
 def test_integer_rules(spark):
+    # Made-up integer lines, deliberately malformed for the test.
     texts = ["17", " +17\t", "-0", "007", "\r", "", "12.0", "1e3", "1_000", "0x1F", "abc", "١٢",
              "9223372036854775807", "9223372036854775808", "-9223372036854775808", "12 "]
     got = [r.value for r in parse_integer_lines(_lines(spark, texts)).orderBy("line_id").collect()]
@@ -44,6 +45,7 @@ def test_integer_rules(spark):
 
 
 def test_salary_rules(spark):
+    # Made-up payroll lines, deliberately malformed for the test.
     texts = ["Sales 100", "Sales  100", "Sales\t100", " Sales 100", "Sales 100 extra", "sales 5\r",
              "Department Salary", "Sales 52,000", "Sales 52000.50", "Sales -7", "Größe 10", "Sales"]
     rows = parse_salary_lines(_lines(spark, texts)).orderBy("line_id").collect()
@@ -53,6 +55,7 @@ def test_salary_rules(spark):
 
 
 def test_rating_rules(spark):
+    # Made-up CSV upload lines, deliberately malformed for the test.
     texts = ["movieId,rating,userId\r", "1,3.5,7\r", "movieId,rating,userId", " 2 ,\t4, 8,extra", "3,NaN,9",
              "4;3;9", '"5",3,9', "6,3.,9", "7,,9", "8,3", "", "9,+4,-10"]
     rows = parse_rating_lines(_lines(spark, texts, "r.csv")).orderBy("line_id").collect()
@@ -62,6 +65,7 @@ def test_rating_rules(spark):
 
 
 def test_header_arriving_anywhere_is_dropped(spark):
+    # Made-up upload lines: headers out of order and a file whose line 1 is not a header.
     rows = [(1, "a.csv", 3, "movieId,rating,userId"), (2, "a.csv", 1, "movieId,rating,userId"), (3, "a.csv", 2, "1,2,3"),
             (4, "b.csv", 1, "x,y,z"), (5, "b.csv", 2, "movieId,rating,userId")]
     df = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
@@ -86,6 +90,7 @@ def test_deciles_within_rank_error(spark, sf001):
 
 
 def test_histogram_constant_input(spark):
+    # Made-up constant salaries.
     from reelstats.operators.stats import histogram
     df = spark.createDataFrame([(5,), (5,)], "v long")
     rows = histogram(df, "v").orderBy("bin").collect()

@@ -43,6 +43,7 @@ def _ratings(spark, rows):
 
 
 def test_latest_per_pair_rules(spark):
+    # Made-up ratings of one user covering the tie-break rules.
     t = dt.datetime
     rows = [
         (1, 3.0, 7, t(2020, 1, 1), t(2020, 1, 2)),

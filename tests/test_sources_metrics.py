@@ -39,6 +39,7 @@ def test_payroll_file_round_trip(spark, sf001, tmp_path):
 
 
 def test_sample_by_fraction_table(spark):
+    # Made-up ratings of three users and per-user fractions.
     rows = [(u, m, 3.0) for u in (1, 2, 3) for m in range(400)]
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
     fr = spark.createDataFrame([(1, 0.5), (2, 1.0)], "user_id long, fraction double")
@@ -50,6 +51,7 @@ def test_sample_by_fraction_table(spark):
 
 
 def test_regression_metrics_match_evaluator(spark):
+    # Made-up labels and predictions.
     rows = [(1.0, 1.5), (3.0, 2.0), (5.0, 4.25), (2.0, 2.0)]
     df = spark.createDataFrame(rows, "rating double, prediction double")
     got = M.regression_metrics(df).first()

@@ -44,7 +44,7 @@ def test_split_laws_and_partitioning(spark, sf0001):
 
 
 def test_exact_split_small_buckets(spark):
-    # One heavy user and several small ones; 1 bucket bit forces ranks to span buckets.
+    # Made-up triples: one heavy user and several small ones; 1 bucket bit forces ranks to span buckets.
     rows = [(1, m, 3.0) for m in range(200)] + [(2, 1, 4.0), (3, 1, 1.0), (3, 2, 2.0)]
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
     out = Sp.exact_split(df, bucket_bits=1)
