@@ -60,7 +60,7 @@ def streaming_department_totals(spark: SparkSession, tables_dir: str, out_dir: s
     parsed = lines.select(*LINE_COLUMNS, dept.alias("department"), salary.alias("salary"))
     bad = parsed.where(F.col("salary").isNull()).select("line_id", "file_name", "line_no", "line")
     totals = parsed.where(F.col("salary").isNotNull()).groupBy("department").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("salary").alias("total")
+        F.count(F.lit(1)).alias("n"), F.try_sum("salary").alias("total")
     )
     q_bad = K.start_append(bad, name + "-quarantine", out_dir, checkpoint_dir)
     K.run(K.start_changelog(totals, name, out_dir, checkpoint_dir))

@@ -96,3 +96,13 @@ def test_histogram_constant_input(spark):
     rows = histogram(df, "v").orderBy("bin").collect()
     assert len(rows) == 20 and sum(r.n for r in rows) == 2 and rows[10].n == 2
     assert rows[0].lo_edge == 4.5 and rows[19].hi_edge == pytest.approx(5.5)
+
+
+def test_exact_median_beyond_double_precision(spark):
+    from reelstats.operators.stats import group_report
+    # Made-up salaries near the 64-bit limit, where doubles cannot tell them apart.
+    big = 9223372036854775807
+    rows = [("a", big), ("a", big - 1), ("a", big - 2), ("b", 1), ("b", 2), ("b", 3), ("b", 4), ("c", 7)]
+    df = spark.createDataFrame(rows, "department string, salary long")
+    got = {r.department: r.median for r in group_report(df, "department", "salary", exact=True).collect()}
+    assert got == {"a": big - 1, "b": 2, "c": 7}
