@@ -4,8 +4,10 @@ Both locations come from the session, so the same code runs on a laptop and on a
 
 * tables go under ``reelstats.output.dir`` when set, else under ``spark.sql.warehouse.dir``
   (the cluster's shared table location);
-* checkpoints go under ``spark.checkpoint.dir``; when the session has none (a bare local
-  session), a folder next to the tables is used and registered once.
+* lineage checkpoints (``DataFrame.checkpoint``) go under ``spark.checkpoint.dir``; when the
+  session has none (a bare local session), a folder next to the tables is used and
+  registered once;
+* a streaming job keeps its progress checkpoint beside its output table.
 """
 
 from __future__ import annotations
@@ -43,11 +45,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def stream_checkpoint(spark: SparkSession, name: str, checkpoint_dir: str | None = None) -> str:
-    """Checkpoint folder of a named streaming query (stable across restarts)."""
-    return checkpoint_dir or _join(checkpoint_root(spark), "streams", name)
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for intermediate tables of one run."""
     return _join(checkpoint_root(spark), "scratch", f"{name}-{uuid.uuid4().hex}")
