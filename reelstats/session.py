@@ -19,19 +19,19 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_KEY = "reelstats.output.dir"
 
 
-def _join(root: str, *parts: str) -> str:
+def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
-        root = _join(spark.conf.get("spark.sql.warehouse.dir"), "reelstats")
+        root = join_path(spark.conf.get("spark.sql.warehouse.dir"), "reelstats")
     return root
 
 
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    return _join(out_dir or output_root(spark), name)
+    return join_path(out_dir or output_root(spark), name)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,7 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = _join(output_root(spark), "_checkpoints")
+        root = join_path(output_root(spark), "_checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
@@ -47,4 +47,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for intermediate tables of one run."""
-    return _join(checkpoint_root(spark), "scratch", f"{name}-{uuid.uuid4().hex}")
+    return join_path(checkpoint_root(spark), "scratch", f"{name}-{uuid.uuid4().hex}")

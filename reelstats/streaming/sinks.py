@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.session import _join, output_root
+from reelstats.session import join_path, output_root
 from reelstats.sources.tables import table_path
 
 
+# Version of the streams' state and output layout; a change of layout gets fresh folders
+# instead of resuming from a checkpoint whose state no longer fits.
+LAYOUT_VERSION = 1
+
+
 def stream_name(name: str, tables_dir: str) -> str:
     """A stable per-input name, so each input folder keeps its own checkpoint and output."""
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
-    return f"{name}-{digest}"
+    return f"{name}-v{LAYOUT_VERSION}-{digest}"
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,7 +39,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
 
 
 def changelog_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    return _join(out_dir or output_root(spark), "streams", name, "changelog")
+    return join_path(out_dir or output_root(spark), "streams", name, "changelog")
 
 
 def stream_checkpoint_path(spark: SparkSession, name: str, out_dir: str | None = None,
@@ -46,8 +51,8 @@ def stream_checkpoint_path(spark: SparkSession, name: str, out_dir: str | None =
     folder never received.
     """
     if checkpoint_dir:
-        return _join(checkpoint_dir, name)
-    return _join(out_dir or output_root(spark), "streams", name, "_checkpoint")
+        return join_path(checkpoint_dir, name)
+    return join_path(out_dir or output_root(spark), "streams", name, "_checkpoint")
 
 
 def start_changelog(updates: DataFrame, name: str, out_dir: str | None = None, checkpoint_dir: str | None = None,
@@ -73,7 +78,7 @@ def start_append(rows: DataFrame, name: str, out_dir: str | None = None, checkpo
                  available_now: bool = True) -> StreamingQuery:
     """Append rows to a Parquet table with Spark's exactly-once file sink."""
     spark = rows.sparkSession
-    path = _join(out_dir or output_root(spark), "streams", name, "rows")
+    path = join_path(out_dir or output_root(spark), "streams", name, "rows")
     writer = (
         rows.writeStream.outputMode("append").format("parquet")
         .option("path", path)
@@ -86,7 +91,7 @@ def start_append(rows: DataFrame, name: str, out_dir: str | None = None, checkpo
 
 def appended_rows(spark: SparkSession, name: str, schema, out_dir: str | None = None) -> DataFrame:
     """Rows committed by ``start_append`` (only files listed in the sink's commit log)."""
-    path = _join(out_dir or output_root(spark), "streams", name, "rows")
+    path = join_path(out_dir or output_root(spark), "streams", name, "rows")
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception:  # no batch committed yet: an empty table
