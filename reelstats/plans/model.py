@@ -30,9 +30,16 @@ class Fitted:
     model: Fz.RatingsModel
 
 
+# Fitted models by (application, tables folder, split, setting, seed, blocks).  Input tables
+# are treated as immutable within an application; call ``forget_models`` after replacing them.
 _FITTED: dict[tuple, Fitted] = {}
 
 
+def forget_models() -> None:
+    """Drop the memoised models (their cached factors are released when collected)."""
+    _FITTED.clear()
+
+
 def fitted(spark: SparkSession, tables_dir: str, fraction: float = 0.8, setting: Fz.AlsSetting = Fz.AlsSetting(),
            seed: int = 1, blocks: int = 10) -> Fitted:
     """ALS fitted on the training triples of a split (memoised per application)."""
