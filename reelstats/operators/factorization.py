@@ -68,14 +68,15 @@ class AlsSetting:
     max_iter: int = 10
 
 
-def als_estimator(setting: AlsSetting, seed: int = 1, blocks: int = 10) -> ALS:
+def als_estimator(setting: AlsSetting, seed: int = 1, blocks: int = 10, user_col: str = "_u",
+                  item_col: str = "_m") -> ALS:
     """Explicit-feedback ALS with a fixed seed and block counts (both change the result)."""
     return ALS(
         rank=setting.rank,
         regParam=setting.reg_param,
         maxIter=setting.max_iter,
-        userCol="_u",
-        itemCol="_m",
+        userCol=user_col,
+        itemCol=item_col,
         ratingCol="rating",
         coldStartStrategy="drop",
         seed=seed,
