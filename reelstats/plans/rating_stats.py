@@ -84,7 +84,7 @@ SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, user_id) AS INTEGER) AS
 FROM s ORDER BY n_ratings DESC, user_id LIMIT 10"""
 
 
-def ratings_insight_report(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+def insight_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` movies with the highest mean rating and the ``k`` most active users, as one table.
 
     Movies need no minimum number of ratings; ties go to the smaller id.
@@ -100,7 +100,12 @@ def ratings_insight_report(spark: SparkSession, tables_dir: str, k: int = 10, ou
         F.lit(None).cast("double").alias("avg_rating"),
         "n_ratings",
     )
-    return write_table(movies.unionByName(users), "ratings_insight_report", out_dir)
+    return movies.unionByName(users)
+
+
+def ratings_insight_report(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The insight report (best-rated movies and most active users), written as a table."""
+    return write_table(insight_report(spark, tables_dir, k), "ratings_insight_report", out_dir)
 
 
 RATINGS_INSIGHT_REPORT_SQL = f"""
