@@ -10,6 +10,7 @@ With ``--out`` the result is written there as Parquet under the job's name.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +20,24 @@ from reelstats.streaming import jobs as streaming_jobs
 MODULES = [rating_stats, feeds, corpus, splits, model, tuning, streaming_jobs]
 
 
-def find_job(name: str):
+def jobs() -> dict:
+    """Every job: a public function of the job modules taking ``(spark, tables_dir, ...)``."""
+    found = {}
     for module in MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
-            return fn
-    raise SystemExit(f"unknown job {name!r}")
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "tables_dir"]:
+                found[name] = fn
+    return found
+
+
+def find_job(name: str):
+    found = jobs()
+    if name not in found:
+        raise SystemExit(f"unknown job {name!r}; jobs: {', '.join(sorted(found))}")
+    return found[name]
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -71,3 +71,12 @@ def test_batch_jobs_run_without_python(spark, sf0001):
         df.write.format("noop").mode("overwrite").save()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in PY_NODES), job.__name__
+
+
+def test_command_line_job_lookup():
+    from reelstats.__main__ import find_job, jobs
+
+    names = jobs()
+    assert {"item_rating_stats", "als_tuning_job", "streaming_parity_counts", "insight_report"} <= set(names)
+    assert "fitted" not in names and "triples" not in names and "hashed_triples" not in names
+    assert find_job("salary_box_stats").__name__ == "salary_box_stats"
