@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.plans import corpus, feeds, model, rating_stats, splits, tuning
 from reelstats.streaming import jobs as streaming_jobs
@@ -21,14 +21,16 @@ MODULES = [rating_stats, feeds, corpus, splits, model, tuning, streaming_jobs]
 
 
 def jobs() -> dict:
-    """Every job: a public function of the job modules taking ``(spark, tables_dir, ...)``."""
+    """Every job: a public function of the job modules taking ``(spark, tables_dir, ...)`` and
+    returning a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            sig = inspect.signature(fn)
+            returns_table = sig.return_annotation in ("DataFrame", DataFrame)
+            if list(sig.parameters)[:2] == ["spark", "tables_dir"] and returns_table:
                 found[name] = fn
     return found
 

@@ -78,5 +78,5 @@ def test_command_line_job_lookup():
 
     names = jobs()
     assert {"item_rating_stats", "als_tuning_job", "streaming_parity_counts", "insight_report"} <= set(names)
-    assert "fitted" not in names and "triples" not in names and "hashed_triples" not in names
+    assert "fitted" not in names and "forget_models" not in names
     assert find_job("salary_box_stats").__name__ == "salary_box_stats"
