@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.functions.hashing import in_training, split_hash
+from reelstats.functions.hashing import in_training
 from reelstats.operators import metrics as M
 from reelstats.operators import splits as Sp
 from reelstats.operators.common import bounded_broadcast
 from reelstats.operators.ratings import rating_triples
-from reelstats.session import checkpoint_root
 from reelstats.sources import read_table, write_table
 
 TRIPLES_SQL = "(SELECT DISTINCT user_id, movie_id, rating FROM movie_ratings WHERE rating IS NOT NULL)"
@@ -27,15 +26,31 @@ def triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_triples(read_table(spark, tables_dir, "movie_ratings"))
 
 
+# Stored hashed triples by (application, tables folder, seed).  Input tables are treated as
+# immutable within an application; call ``forget_triples`` after replacing them.
+_HASHED: dict[tuple, DataFrame] = {}
+
+
 def hashed_triples(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
-    return Sp.hashed(triples(spark, tables_dir), seed)
+    """Rating triples with their split hash, stored once per application and tables folder."""
+    import os
+
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), seed)
+    if key not in _HASHED:
+        _HASHED[key] = Sp.hashed(triples(spark, tables_dir), seed)
+    return _HASHED[key]
+
+
+def forget_triples() -> None:
+    _HASHED.clear()
 
 
 def ratings_stratified_split(spark: SparkSession, tables_dir: str, seed: int = 1, out_dir: str | None = None) -> DataFrame:
     """Train/test flags of every triple for the 80/20 and 70/30 splits; written as a table."""
-    flags = Sp.split_flags(triples(spark, tables_dir), {"80": 0.8, "70": 0.7}, seed)
-    return write_table(flags.select("user_id", "movie_id", "rating", "in_train_80", "in_train_70"),
-                       "ratings_stratified_split", out_dir)
+    tri = hashed_triples(spark, tables_dir, seed)
+    flags = tri.select("user_id", "movie_id", "rating", in_training(F.col("h"), 0.8).alias("in_train_80"),
+                       in_training(F.col("h"), 0.7).alias("in_train_70"))
+    return write_table(flags, "ratings_stratified_split", out_dir)
 
 
 RATINGS_STRATIFIED_SPLIT_SQL = f"""
@@ -44,8 +59,8 @@ SELECT user_id, movie_id, rating, h < 0.8 * 4294967296 AS in_train_80, h < 0.7 *
 
 def split_sizes(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """Training and test counts of both splits, from one pass over the triples."""
-    h = split_hash("user_id", "movie_id", seed)
-    one = triples(spark, tables_dir).agg(
+    h = F.col("h")
+    one = hashed_triples(spark, tables_dir, seed).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(in_training(h, 0.8)).alias("t80"),
         F.count_if(in_training(h, 0.7)).alias("t70"),
@@ -62,7 +77,7 @@ SELECT split, CAST(f AS DOUBLE) AS fraction, count(*) FILTER (WHERE h < f * 4294
 def ratings_holdout_set(spark: SparkSession, tables_dir: str, fraction: float = 0.8, seed: int = 1,
                         out_dir: str | None = None) -> DataFrame:
     """The test set: all triples minus the training triples; written as a table."""
-    return write_table(Sp.test_part(triples(spark, tables_dir), fraction, seed), "ratings_holdout_set", out_dir)
+    return write_table(Sp.test_of(hashed_triples(spark, tables_dir, seed), fraction), "ratings_holdout_set", out_dir)
 
 
 RATINGS_HOLDOUT_SET_SQL = f"""
@@ -84,8 +99,9 @@ FROM {HASHED_SQL}"""
 
 def split_user_coverage(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """Per split: users, and the test users, movies and triples that have no training data."""
-    checkpoint_root(spark)
-    flags = Sp.split_flags(triples(spark, tables_dir), {"80": 0.8, "70": 0.7}, seed).checkpoint()
+    tri = hashed_triples(spark, tables_dir, seed)
+    flags = tri.select("user_id", "movie_id", in_training(F.col("h"), 0.8).alias("in_train_80"),
+                       in_training(F.col("h"), 0.7).alias("in_train_70"))
     parts = []
     for name, col in (("80/20", "in_train_80"), ("70/30", "in_train_70")):
         tr = F.col(col)
@@ -134,7 +150,7 @@ FROM {_SPLITS_SQL}"""
 
 def cv_fold_assignment(spark: SparkSession, tables_dir: str, folds: int = 5, seed: int = 1) -> DataFrame:
     """Each 80% training triple with its cross-validation fold 0..folds-1."""
-    train = Sp.train_part(triples(spark, tables_dir), 0.8, seed)
+    train = Sp.train_of(hashed_triples(spark, tables_dir, seed), 0.8)
     return Sp.with_folds(train, folds, seed).select("user_id", "movie_id", "rating", "fold")
 
 
