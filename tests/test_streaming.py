@@ -79,3 +79,19 @@ def test_late_header_still_dropped(spark, tmp_path):
     good = J.ratings_stream_ingest(spark, src, out_dir=out, max_files_per_trigger=1).collect()
     assert [(r.line_id, r.movie_id, r.rating, r.user_id) for r in good] == [(1, 1, 3.0, 7)]
     assert J.ratings_stream_quarantine(spark, src, out_dir=out).count() == 0
+
+
+def test_word_and_parity_counts_any_order_and_batching(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    # Lines arrive newest first, spread over six files consumed one or two per micro-batch.
+    words_src = tempfile.mkdtemp(prefix="reelstats-parts-")
+    spark.read.parquet(os.path.join(odd_dir, "corpus_lines.parquet")).orderBy(F.desc("line_id")) \
+        .repartitionByRange(6, F.desc("line_id")).write.parquet(os.path.join(words_src, "corpus_lines.parquet"))
+    out = str(tmp_path / "out")
+    J.streaming_word_counts(spark, words_src, out_dir=out, max_files_per_trigger=1)
+    again = J.streaming_word_counts(spark, words_src, out_dir=out, max_files_per_trigger=2)
+    assert_same(again, duckdb_result(odd_dir, corpus.CLEAN_WORD_COUNTS_SQL))
+    nums_src = _split_table(spark, odd_dir, "number_lines", 5, "line_no")
+    got = J.streaming_parity_counts(spark, nums_src, out_dir=str(tmp_path / "out2"), max_files_per_trigger=2)
+    assert_same(got, duckdb_result(odd_dir, feeds.INTEGER_PARITY_SQL))
