@@ -95,3 +95,24 @@ def test_word_and_parity_counts_any_order_and_batching(spark, odd_dir, tmp_path)
     nums_src = _split_table(spark, odd_dir, "number_lines", 5, "line_no")
     got = J.streaming_parity_counts(spark, nums_src, out_dir=str(tmp_path / "out2"), max_files_per_trigger=2)
     assert_same(got, duckdb_result(odd_dir, feeds.INTEGER_PARITY_SQL))
+
+
+def test_exact_repeat_in_a_later_batch_counts_once(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up ratings: the second file repeats one row of the first exactly and adds a new one.
+    t = dt.datetime
+    first = [(1, 4.0, 7, t(2020, 1, 1, 10), t(2020, 1, 1, 11)), (1, 2.0, 8, t(2020, 1, 1, 12), t(2020, 1, 1, 12))]
+    second = [first[0], (1, 3.0, 9, t(2020, 1, 1, 9), t(2020, 1, 3, 12))]
+    schema = "movie_id long, rating double, user_id long, rated_at timestamp_ntz, ingested_at timestamp_ntz"
+    src = str(tmp_path / "tables")
+    table = os.path.join(src, "movie_ratings.parquet")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(table)
+    out = str(tmp_path / "out")
+    J.streaming_item_rating_stats(spark, src, out_dir=out)
+    J.streaming_daily_rating_counts(spark, src, out_dir=out)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(table)
+    stats = J.streaming_item_rating_stats(spark, src, out_dir=out).collect()
+    assert [(r.movie_id, r.n_ratings, r.avg_rating) for r in stats] == [(1, 3, 3.0)]
+    daily = J.streaming_daily_rating_counts(spark, src, out_dir=out).collect()
+    assert [(str(r.day), r.n_ratings, r.n_late) for r in daily] == [("2020-01-01", 3, 1)]
