@@ -155,6 +155,26 @@ SELECT department, count(*) AS n, avg(salary) AS mean, quantile_disc(salary, 0.5
        stddev_samp(salary) AS std FROM {VALID_SALARIES_SQL} GROUP BY department"""
 
 
+def salary_trend_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payroll file and department: valid line count, salary total and exact lower median.
+
+    Comparing files shows departments whose salaries drift or disagree between uploads.
+    The median is exact in integer arithmetic; groups are (file, department) pairs.
+    """
+    good = _valid_salaries(spark, tables_dir).withColumn("_g", F.struct("file_name", "department"))
+    med = S.lower_median(good, "_g", "salary")
+    sums = good.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.try_sum("salary").alias("total"))
+    return sums.join(med, "_g").select(
+        F.col("_g.file_name").alias("file_name"), F.col("_g.department").alias("department"), "n", "total",
+        F.col("median").cast("bigint").alias("median"),
+    )
+
+
+SALARY_TREND_BY_FILE_SQL = f"""
+SELECT file_name, department, count(*) AS n, CAST(sum(salary) AS BIGINT) AS total, quantile_disc(salary, 0.5) AS median
+FROM {VALID_SALARIES_SQL} GROUP BY file_name, department"""
+
+
 def salary_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department box-plot numbers: quartiles, whiskers at 1.5 IQR and outlier count."""
     return S.box_stats(_valid_salaries(spark, tables_dir), "department", "salary").select(
