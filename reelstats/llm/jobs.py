@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import byte_bpe, language, packing, quality, repetition, token_totals
+from reelstats.llm import byte_bpe, language, packing, quality, repetition, token_totals, vector_search, web_archive
 from reelstats.llm.tokenizer import RANK_FILE, rank_path
 from reelstats.session import scratch_path
 from reelstats.sources.tables import read_table
@@ -56,3 +56,14 @@ def document_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition counts of every document, and whether it passes the rules."""
     docs = read_table(spark, tables_dir, "documents")
     return repetition.repetition_verdict(repetition.repetition_counts(docs, keep=["doc_id"]))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to a web archive and read back."""
+    return web_archive.archive_round_trip(read_table(spark, tables_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings to each one whose id is divisible by 100."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
