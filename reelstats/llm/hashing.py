@@ -76,8 +76,8 @@ def of_text(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return mixed(hashes ^ (owner.astype(np.uint64) * np.uint64(BASE)))
 
 
-def window_hashes(words: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of each window of ``n`` words that lies in one text; the hash depends on the text too."""
+def windows(words: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of each window of ``n`` words that lies in one text."""
     count = len(words) - n + 1
     if count <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -85,7 +85,7 @@ def window_hashes(words: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndar
     for k in range(n):
         total = total * np.uint64(BASE) + words[k : k + count]
     first = np.flatnonzero(owner[:count] == owner[n - 1 :])
-    return first, of_text(total[first], owner[first])
+    return first, mixed(total[first])
 
 
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

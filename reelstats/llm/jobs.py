@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import byte_bpe, language, packing, quality, repetition, token_totals, vector_search, web_archive
+from reelstats.llm import (
+    byte_bpe,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    repetition,
+    token_totals,
+    vector_search,
+    web_archive,
+)
 from reelstats.llm.tokenizer import RANK_FILE, rank_path
 from reelstats.session import scratch_path
 from reelstats.sources.tables import read_table
@@ -67,3 +77,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings to each one whose id is divisible by 100."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.duplicate_classes(read_table(spark, tables_dir, "documents"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.hashing import find_words, of_text, repeated, span_hashes, window_hashes
+from reelstats.llm.hashing import find_words, of_text, repeated, span_hashes, windows
 from reelstats.llm.texts import append_columns, text_bytes
 
 #: The largest share of a text's characters that may lie in repeated n-grams, by words in the n-gram.
@@ -29,8 +29,8 @@ FIELDS = [T.StructField(c, T.LongType()) for c in COUNTS] + [T.StructField("dup_
 
 def in_repeats(words: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     """For each word: is it inside a window of ``n`` words that its text holds twice or more."""
-    first, keys = window_hashes(words, owner, n)
-    twice, _ = repeated(keys)
+    first, keys = windows(words, owner, n)
+    twice, _ = repeated(of_text(keys, owner[first]))
     edges = np.zeros(len(words) + 1, np.int32)
     edges[first[twice]] += 1
     edges[first[twice] + n] -= 1
