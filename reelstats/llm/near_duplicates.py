@@ -6,18 +6,19 @@ hold the same passages in the same order.  Texts that share one are aligned, and
 the shingles that line up are at least 0.8 of all their shingles.
 
 Groups of copies never become all pairs.  Exact copies are one text from the start.  The texts that share a sketch
-are compared with the most typical of them, which settles all but a few, and only those few are compared with
-the rest.
+are compared with the most typical of them, which settles most.  The others are compared with the rest of their
+sketch through signatures of some bits, and only pairs whose signatures agree well enough are aligned.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +32,11 @@ SIMILARITY = 0.8
 SKETCHES = 24
 SKETCH_SHINGLES = 6
 
+#: A signature has a bit for the lowest shingle of each of so many hash functions.  Two texts of similarity 0.8
+#: differ in a tenth of the bits; more than ``MOST_UNLIKE`` is beyond three standard deviations of that.
+SIGNATURE_BITS = 1024
+MOST_UNLIKE = 133
+
 BYTES = np.arange(256)
 UPPER = (BYTES >= 0x41) & (BYTES <= 0x5A)
 #: Words are runs of letters, digits and all characters beyond ASCII; case does not matter.
@@ -106,6 +112,18 @@ def sketch_texts(texts: pa.Array) -> list:
     return [lists(keys, texts.is_null().to_numpy(zero_copy_only=False)), counts, lists(sketches, counts == 0)]
 
 
+def signatures(texts: pa.Array) -> list:
+    """A signature for each text, as a list of 64-bit numbers; texts without words have none."""
+    shingles, owner, _, _ = labelled_shingles(texts)
+    present, first = np.unique(owner, return_index=True)
+    bits = np.zeros((len(texts), SIGNATURE_BITS), bool)
+    for i, factor in enumerate(mixed(np.arange(1, SIGNATURE_BITS + 1, dtype=np.uint64) + np.uint64(SKETCHES)) | np.uint64(1)):
+        if len(present):
+            bits[present, i] = np.minimum.reduceat(shingles * factor, first) & np.uint64(1 << 20)
+    words = np.packbits(bits, axis=1).view(np.int64)
+    return [pa.ListArray.from_arrays(np.arange(0, words.size + 1, words.shape[1], dtype=np.int32), words.ravel())]
+
+
 def _chain(places: np.ndarray) -> int:
     """Length of the longest rising run that can be picked from ``places`` in order."""
     tails: list[int] = []
@@ -193,7 +211,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     buckets = distinct.where("sketches is not null").select("doc_id", "shingles", F.explode("sketches").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(sizes, "bucket"), "members")
-    texts = stored(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = stored(append_columns(texts, "text", [T.StructField("signature", T.ArrayType(T.LongType()))], signatures), "texts")
 
     # The document that shares the most sketches with others is the most typical of each bucket.
     weight = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
@@ -217,11 +236,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         return df.join(found, column, "left").withColumn(name, F.coalesce("_class", column)).drop("_class")
 
     # Whoever is not in the class of a bucket's head is compared with all others there that are in another class.
-    settled = in_class(in_class(headed, "doc_id", "class_id"), "head", "head_class")
-    rest = settled.where("class_id != head_class").select("bucket", F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles"),
-                                                          F.col("class_id").alias("other_class"))
-    open_ = settled.select("bucket", "doc_id", "shingles", "class_id").join(rest, "bucket").where("class_id != other_class")
-    again = pairs(open_, "doc_id", "other", "shingles", "other_shingles").join(tried, ["a", "b"], "left_anti").checkpoint()
+    settled = in_class(in_class(headed.where("n > 2 and doc_id != head"), "doc_id", "class_id"), "head", "head_class")
+    settled = settled.join(texts.select("doc_id", "signature"), "doc_id")
+    others = settled.where("class_id != head_class").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "class_id", "shingles", "signature")))
+    unlike = reduce(Column.__add__, [F.bit_count(F.col("signature")[i].bitwiseXOR(F.col("other_signature")[i])) for i in range(SIGNATURE_BITS // 64)])
+    met = settled.alias("s").join(
+        others.alias("o"), (F.col("s.bucket") == F.col("o.bucket")) & (F.col("class_id") != F.col("other_class_id")) & (unlike <= MOST_UNLIKE)
+    )
+    again = pairs(met, "doc_id", "other_doc_id", "shingles", "other_shingles").join(tried, ["a", "b"], "left_anti").checkpoint()
     classes = components(links.union(linked(again, texts)))
 
     originals = copies.agg(F.min("doc_id").alias("original"))
