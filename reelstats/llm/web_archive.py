@@ -19,17 +19,22 @@ from reelstats.session import checkpoint_root, scratch_path
 
 MARK = "WARC/1.0\r\n"
 GAP = "\r\n\r\n"
+CANDIDATES_PER_TASK = 500_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def sha1_base32(data: Column) -> Column:
     """The SHA-1 digest in upper-case base 32: eight groups of five hexadecimal digits, four characters each."""
 
-    def group(i: Column) -> Column:
-        bits = F.conv(F.substr(F.sha1(data), i * 5 + 1, F.lit(5)), 16, 10).cast("int")
+    def group(digest: Column, i: Column) -> Column:
+        bits = F.conv(F.substr(digest, i * 5 + 1, F.lit(5)), 16, 10).cast("int")
         return F.concat(*(F.substr(F.lit(BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), group), "")
+    def text(digest: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: group(digest, i)), "")
+
+    # As an element of an array the digest is computed once, not for every group.
+    return F.transform(F.array(F.sha1(data)), text)[0]
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
@@ -95,15 +100,17 @@ def candidates(lines: DataFrame) -> DataFrame:
 
 def chained(found: DataFrame) -> DataFrame:
     """The ``file, at`` of candidates that are reached from the start of their file, by pointer jumping."""
+    # These rows are a few numbers each, so a task takes many.
+    tasks = 1 + found.count() // CANDIDATES_PER_TASK
     reached = found.where("at = 0").select("file", "at")
-    jumps = found.where("next is not null").select("file", "at", F.col("next").alias("to"))
+    jumps = found.where("next is not null").select("file", "at", F.col("next").alias("to")).coalesce(tasks).checkpoint()
     while True:
-        ahead = jumps.select("file", F.col("at").alias("to"), F.col("to").alias("beyond"))
         landed = reached.join(jumps, ["file", "at"]).select("file", F.col("to").alias("at"))
-        reached = reached.union(landed).checkpoint()
-        jumps = jumps.join(ahead, ["file", "to"]).select("file", "at", F.col("beyond").alias("to")).checkpoint()
+        reached = reached.union(landed).coalesce(tasks).checkpoint()
+        ahead = jumps.select("file", F.col("at").alias("to"), F.col("to").alias("beyond"))
+        jumps = jumps.join(ahead, ["file", "to"]).select("file", "at", F.col("beyond").alias("to")).coalesce(tasks).checkpoint()
         if jumps.isEmpty():
-            # Every chain now ends within one jump of what is reached, and the last jumps were just made.
+            # No chain goes on for another jump, so the last ones made have reached its end.
             return reached.join(found, ["file", "at"], "left_semi")
 
 
