@@ -91,7 +91,12 @@ def centroid_graph(centroids: np.ndarray, degree: int = 16) -> CentroidGraph:
     near = np.empty((k, min(degree, k)), int)
     for i, c in enumerate(centroids):
         near[i] = np.argsort(((centroids - c) ** 2).sum(1), kind="stable")[: near.shape[1]]
-    return CentroidGraph(centroids, np.hstack([near, (np.arange(k)[:, None] + [1, k - 1]) % k]))
+    own = np.arange(k)[:, None]
+    beside = (own + [1, k - 1]) % k
+    # A neighbour named twice would be found twice, so its second place goes to the centroid itself.
+    known = (near[:, :, None] == beside[:, None]).any(1)
+    known[:, 1] |= beside[:, 0] == beside[:, 1]
+    return CentroidGraph(centroids, np.hstack([near, np.where(known, own, beside)]))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -140,13 +145,13 @@ def nearest_vectors(
     sampled = np.stack(sample.v)
     graph = spark.sparkContext.broadcast(centroid_graph(balanced_centroids(sampled, -(-len(sampled) // lists))))
 
-    def chosen(width: int, ratio: float):
+    def chosen(width: int, ratio: float | None = None):
         def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for at in range(0, len(batch), 1000):
                     rows = batch.iloc[at : at + 1000]
                     ids, far = graph.value.nearest(np.stack(rows.v), width)
-                    row, place = np.nonzero(far <= np.maximum(far[:, :1] * ratio, far[:, :1]))
+                    row, place = np.nonzero(np.isfinite(far) if ratio is None else far <= far[:, :1] * ratio)
                     out = {"vec_id": rows.vec_id.to_numpy()[row], "v": rows.v.to_numpy()[row], "list": ids[row, place], "place": place}
                     yield pd.DataFrame(out)
 
@@ -158,7 +163,7 @@ def nearest_vectors(
     sizes = sizes.withColumn("blocks", F.ceil(F.col("n") / BLOCK_VECTORS).cast("int")).checkpoint()
 
     # Enough of the nearest lists that their own vectors, which no other list counts, are over k.
-    wide = usable_vectors(queries).mapInPandas(chosen(max(probes, 2 * k + 2), float("inf")), schema)
+    wide = usable_vectors(queries).mapInPandas(chosen(max(probes, 2 * k + 2)), schema)
     nearest = F.first("far").over(Window.partitionBy("vec_id").orderBy("place"))
     centres = spark.createDataFrame(
         [(i, c.tolist()) for i, c in enumerate(graph.value.centroids)], "list int, centre array<double>"
