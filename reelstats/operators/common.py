@@ -7,25 +7,6 @@ from pyspark.sql import functions as F
 
 from reelstats.session import checkpoint_root
 
-# Broadcast a join side only when its row count has been measured at or below this bound.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else a plain join side.
-
-    The side (a pre-aggregated table) is first written with a reliable checkpoint, so the
-    count and the join both read the stored rows instead of computing them twice, and a
-    lost executor does not force a recomputation.  Above the bound the join falls back to
-    a shuffle, where adaptive execution can still pick a broadcast or split skewed
-    partitions at run time.
-    """
-    checkpoint_root(df.sparkSession)
-    side = df.checkpoint(eager=True)
-    if side.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
-    return side
-
 
 def ranked(df: DataFrame, partition_by: list[str], order_by: list, k: int | None, pos: str = "pos") -> DataFrame:
     """Adds a 1-based ``pos`` per partition in the given order, keeping the first ``k``.

@@ -63,9 +63,7 @@ def sample_by(df: DataFrame, by: str, fractions: DataFrame | float, seed: int =
     h = split_hash("user_id", "movie_id", seed)
     if not isinstance(fractions, DataFrame):
         return df.where(in_training(h, float(fractions)))
-    from reelstats.operators.common import bounded_broadcast
-
-    f = bounded_broadcast(fractions.select(by, F.col("fraction").cast("double").alias("_f")))
+    f = fractions.select(by, F.col("fraction").cast("double").alias("_f"))
     return df.join(f, by, "left").where(h < F.coalesce(F.col("_f"), F.lit(0.0)) * HASH_SPACE).drop("_f")
 
 

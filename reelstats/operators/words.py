@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import normalized_words, raw_tokens
-from reelstats.operators.common import bounded_broadcast, ranked, top_k
+from reelstats.operators.common import ranked, top_k
 
 
 def tokens(lines: DataFrame, words: Column, keep: list[str] | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def raw_term_counts(lines: DataFrame, terms: DataFrame, text: str = "line") -> D
     matching tokens reach the shuffle.
     """
     toks = lines.select(F.explode(raw_tokens(text)).alias("term"))
-    hits = toks.join(bounded_broadcast(terms.select("term").distinct()), "term", "left_semi")
+    hits = toks.join(terms.select("term").distinct(), "term", "left_semi")
     return hits.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -63,7 +63,7 @@ def normalized_term_counts(lines: DataFrame, terms: DataFrame, text: str = "line
     norm = terms.select(normalized_words("term").alias("_w")).where(F.size("_w") == 1)
     wanted = norm.select(F.col("_w")[0].alias("term")).distinct()
     toks = lines.select(F.explode(normalized_words(text)).alias("term"))
-    hits = toks.join(bounded_broadcast(wanted), "term", "left_semi")
+    hits = toks.join(wanted, "term", "left_semi")
     return hits.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import words as Wd
-from reelstats.operators.common import bounded_broadcast, top_k
+from reelstats.operators.common import top_k
 from reelstats.sources import read_table, write_table
 
 # Default search terms of the term-count jobs, in their listed order.
@@ -106,7 +106,7 @@ def top_words_by_work(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     counts = word_counts_by_work(spark, tables_dir)
     top = Wd.top_words_per_group(counts, "work_id", k)
     titles = read_table(spark, tables_dir, "corpus_works").groupBy("work_id").agg(F.min("title").alias("title"))
-    return top.join(bounded_broadcast(titles), "work_id", "left").select("work_id", "pos", "word", "n", "title")
+    return top.join(titles, "work_id", "left").select("work_id", "pos", "word", "n", "title")
 
 
 TOP_WORDS_BY_WORK_SQL = f"""

@@ -38,8 +38,8 @@ def _integers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_integer_lines(read_table(spark, tables_dir, "number_lines"))
 
 
-def _salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_salary_lines(read_table(spark, tables_dir, "payroll_lines"))
+def _salaries(spark: SparkSession, tables_dir: str, trim: bool = False) -> DataFrame:
+    return parse_salary_lines(read_table(spark, tables_dir, "payroll_lines"), trim)
 
 
 def _valid_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ SELECT file_name, count(*) FILTER (WHERE value % 2 = 0) AS n_even, count(*) FILT
 # ------------------------------------------------------------------------- salaries
 def salary_lines_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed (department, salary) rows, one per valid payroll line with its source position."""
-    parsed = _salaries(spark, tables_dir).cache()
+    parsed = _salaries(spark, tables_dir, trim=True).cache()
     try:
         write_table(quarantine(parsed), "salary_lines_quarantine", out_dir)
         good = parsed.where(F.col("status") == GOOD).select("line_id", "file_name", "line_no", "department", "salary")

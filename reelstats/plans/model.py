@@ -8,7 +8,6 @@ data, split and setting.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,8 @@ from pyspark.sql import functions as F
 from reelstats.operators import factorization as Fz
 from reelstats.operators import metrics as M
 from reelstats.operators import splits as Sp
-from reelstats.operators.common import bounded_broadcast
 from reelstats.plans.splits import hashed_triples
-from reelstats.sources import read_table, write_table
+from reelstats.sources import read_table, table_version, write_table
 
 
 @dataclass
@@ -30,8 +28,8 @@ class Fitted:
     model: Fz.RatingsModel
 
 
-# Fitted models by (application, tables folder, split, setting, seed, blocks).  Input tables
-# are treated as immutable within an application; call ``forget_models`` after replacing them.
+# Fitted models by (application, tables folder, split, setting, seed, blocks).  A changed
+# table has another key, so its models are fitted anew.
 _FITTED: dict[tuple, Fitted] = {}
 
 
@@ -43,7 +41,7 @@ def forget_models() -> None:
 def fitted(spark: SparkSession, tables_dir: str, fraction: float = 0.8, setting: Fz.AlsSetting = Fz.AlsSetting(),
            seed: int = 1, blocks: int = 10) -> Fitted:
     """ALS fitted on the training triples of a split (memoised per application)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), fraction, setting, seed, blocks)
+    key = (spark.sparkContext.applicationId, table_version(spark, tables_dir, "movie_ratings"), fraction, setting, seed, blocks)
     if key not in _FITTED:
         tri = hashed_triples(spark, tables_dir, seed)
         train, test = Sp.train_of(tri, fraction), Sp.test_of(tri, fraction)
@@ -53,26 +51,26 @@ def fitted(spark: SparkSession, tables_dir: str, fraction: float = 0.8, setting:
     return _FITTED[key]
 
 
-def als_factor_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def als_factor_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None, blocks: int = 10) -> DataFrame:
     """Latent factors of every training user and movie, written as the saved model table."""
-    f = fitted(spark, tables_dir)
+    f = fitted(spark, tables_dir, blocks=blocks)
     return write_table(Fz.factor_table(f.model), "als_factor_table", out_dir)
 
 
-def als_test_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def als_test_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None = None, blocks: int = 10) -> DataFrame:
     """Predicted ratings of the 20% holdout; triples with an unseen user or movie give no row."""
-    f = fitted(spark, tables_dir)
+    f = fitted(spark, tables_dir, blocks=blocks)
     pred = Fz.predict(f.model, f.enc, f.test).select(
         "user_id", "movie_id", "rating", F.col("prediction").cast("float")
     )
     return write_table(pred, "als_test_predictions", out_dir)
 
 
-def split_evaluation_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+def split_evaluation_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None, blocks: int = 10) -> DataFrame:
     """One model per split; RMSE, MAE, MSE and the scorable-list precision, recall and F1 at k."""
     parts = []
     for name, frac in Sp.SPLITS.items():
-        f = fitted(spark, tables_dir, frac)
+        f = fitted(spark, tables_dir, frac, blocks=blocks)
         scored = Fz.predict(f.model, f.enc, f.test)
         err = M.regression_metrics(scored).withColumnRenamed("n", "n_scored")
         rank = M.coverage_ranking_metrics(f.test, f.train, k)
@@ -90,15 +88,15 @@ def split_evaluation_job(spark: SparkSession, tables_dir: str, k: int = 10, out_
     return write_table(parts[0].unionByName(parts[1]), "split_evaluation", out_dir)
 
 
-def all_user_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+def all_user_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None, blocks: int = 10) -> DataFrame:
     """Top-``k`` movies for every training user, written for serving."""
-    f = fitted(spark, tables_dir)
+    f = fitted(spark, tables_dir, blocks=blocks)
     return write_table(Fz.recommend_all_users(f.model, k), "all_user_recommendations", out_dir)
 
 
-def top_users_per_item(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+def top_users_per_item(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None, blocks: int = 10) -> DataFrame:
     """The ``k`` users predicted to like each training movie most: promotion audiences."""
-    f = fitted(spark, tables_dir)
+    f = fitted(spark, tables_dir, blocks=blocks)
     return write_table(Fz.recommend_all_movies(f.model, k), "top_users_per_item", out_dir)
 
 
@@ -108,31 +106,31 @@ def requested_lengths(spark: SparkSession, tables_dir: str, default_n: int = 5)
     return req.groupBy("user_id").agg(F.coalesce(F.max("top_n"), F.lit(default_n)).alias("n"))
 
 
-def chosen_user_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def chosen_user_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None, blocks: int = 10) -> DataFrame:
     """Top-n movies for each requesting user present in training; rated movies may appear."""
-    f = fitted(spark, tables_dir)
+    f = fitted(spark, tables_dir, blocks=blocks)
     recs = Fz.recommend_for_users(f.model, f.enc, requested_lengths(spark, tables_dir))
     return write_table(recs, "chosen_user_recommendations", out_dir)
 
 
-def unseen_item_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def unseen_item_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None, blocks: int = 10) -> DataFrame:
     """Top-n movies for each requesting user, leaving out every movie the user has any row for."""
-    f = fitted(spark, tables_dir)
+    f = fitted(spark, tables_dir, blocks=blocks)
     wanted = requested_lengths(spark, tables_dir)
     rated = (
         read_table(spark, tables_dir, "movie_ratings")
         .select("user_id", "movie_id")
-        .join(bounded_broadcast(wanted.select("user_id")), "user_id", "left_semi")
+        .join(wanted.select("user_id"), "user_id", "left_semi")
     )
     recs = Fz.recommend_for_users(f.model, f.enc, wanted, exclude=rated)
     return write_table(recs, "unseen_item_recommendations", out_dir)
 
 
-def als_scored_ranking_metrics(spark: SparkSession, tables_dir: str, k: int = 10, threshold: float = 4.0) -> DataFrame:
+def als_scored_ranking_metrics(spark: SparkSession, tables_dir: str, k: int = 10, threshold: float = 4.0, blocks: int = 10) -> DataFrame:
     """Precision, recall and F1 at ``k`` of test movies ranked by the model's predicted score."""
     parts = []
     for name, frac in Sp.SPLITS.items():
-        f = fitted(spark, tables_dir, frac)
+        f = fitted(spark, tables_dir, frac, blocks=blocks)
         pairs = f.test.select("user_id", "movie_id").distinct()
         scores = Fz.predict(f.model, f.enc, pairs).select("user_id", "movie_id", F.col("prediction").alias("score"))
         m = M.scored_ranking_metrics(f.test, scores, k, threshold)
@@ -141,7 +139,7 @@ def als_scored_ranking_metrics(spark: SparkSession, tables_dir: str, k: int = 10
 
 
 def als_iteration_objective(spark: SparkSession, tables_dir: str, iterations: int = 10,
-                            setting: Fz.AlsSetting = Fz.AlsSetting()) -> DataFrame:
+                            setting: Fz.AlsSetting = Fz.AlsSetting(), blocks: int = 10) -> DataFrame:
     """Training objective after each ALS iteration, to show convergence.
 
     A fit with ``max_iter = i`` from the same seed is the state after i iterations of the
@@ -149,14 +147,14 @@ def als_iteration_objective(spark: SparkSession, tables_dir: str, iterations: in
     triples plus reg_param times each factor vector's squared norm weighted by its number
     of ratings.
     """
-    base = fitted(spark, tables_dir, 0.8, setting)
+    base = fitted(spark, tables_dir, 0.8, setting, blocks=blocks)
     train = base.enc.data
     n_u = train.groupBy("_u").agg(F.count(F.lit(1)).alias("n"))
     n_m = train.groupBy("_m").agg(F.count(F.lit(1)).alias("n"))
     rows = []
     for i in range(1, iterations + 1):
         s = Fz.AlsSetting(setting.rank, setting.reg_param, i)
-        model = Fz.als_estimator(s).fit(train)
+        model = Fz.als_estimator(s, blocks=blocks).fit(train)
         sq = F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x * x)
         pred = model.transform(train)
         err = pred.agg(F.sum((F.col("rating") - F.col("prediction")) ** 2).alias("sse"), F.count(F.lit(1)).alias("n"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import ratings as R
-from reelstats.operators.common import bounded_broadcast, ranked, top_k
+from reelstats.operators.common import ranked, top_k
 from reelstats.session import checkpoint_root
 from reelstats.sources import read_table, write_table
 
@@ -203,7 +203,7 @@ def user_top_ratings(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     """
     ratings = read_table(spark, tables_dir, "movie_ratings").where(F.col("rating").isNotNull())
     users = read_table(spark, tables_dir, "rec_requests").select("user_id").distinct()
-    mine = ratings.join(bounded_broadcast(users), "user_id", "left_semi")
+    mine = ratings.join(users, "user_id", "left_semi")
     best = mine.groupBy("user_id", "movie_id").agg(F.max("rating").alias("rating"))
     top = ranked(best, ["user_id"], [F.desc("rating"), F.asc("movie_id")], k)
     titles = read_table(spark, tables_dir, "movies").groupBy("movie_id").agg(F.min("title").alias("title"))
@@ -271,7 +271,7 @@ def user_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
     )
     user_mean = valid.groupBy("user_id").agg(F.avg("rating").alias("user_avg"))
-    per_genre = valid.join(bounded_broadcast(genres), "movie_id").groupBy("user_id", "genre").agg(
+    per_genre = valid.join(genres, "movie_id").groupBy("user_id", "genre").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
     return per_genre.join(user_mean, "user_id").select(

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from reelstats.functions.hashing import in_training
 from reelstats.operators import metrics as M
 from reelstats.operators import splits as Sp
-from reelstats.operators.common import bounded_broadcast
 from reelstats.operators.ratings import rating_triples
-from reelstats.sources import read_table, write_table
+from reelstats.sources import read_table, table_version, write_table
 
 TRIPLES_SQL = "(SELECT DISTINCT user_id, movie_id, rating FROM movie_ratings WHERE rating IS NOT NULL)"
 HASHED_SQL = f"(SELECT *, ('0x' || substr(md5('1:' || user_id || ':' || movie_id), 1, 8))::BIGINT AS h FROM {TRIPLES_SQL})"
@@ -26,16 +25,14 @@ def triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_triples(read_table(spark, tables_dir, "movie_ratings"))
 
 
-# Stored hashed triples by (application, tables folder, seed).  Input tables are treated as
-# immutable within an application; call ``forget_triples`` after replacing them.
+# Stored hashed triples by (application, tables folder, seed).  A changed
+# table has another key, so its triples are made anew.
 _HASHED: dict[tuple, DataFrame] = {}
 
 
 def hashed_triples(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """Rating triples with their split hash, stored once per application and tables folder."""
-    import os
-
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), seed)
+    key = (spark.sparkContext.applicationId, table_version(spark, tables_dir, "movie_ratings"), seed)
     if key not in _HASHED:
         _HASHED[key] = Sp.hashed(triples(spark, tables_dir), seed)
     return _HASHED[key]
@@ -110,7 +107,7 @@ def split_user_coverage(spark: SparkSession, tables_dir: str, seed: int = 1) ->
         test = flags.where(~tr)
         # Test triples are counted per user first (with the movie flag from a size-checked
         # broadcast), so the user lookup joins one row per user on each side.
-        per_user_test = test.join(bounded_broadcast(movies), "movie_id").groupBy("user_id").agg(
+        per_user_test = test.join(movies, "movie_id").groupBy("user_id").agg(
             F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("m_tr")).alias("_cold_movie")
         )
         cold = per_user_test.join(users.select("user_id", "u_tr"), "user_id").agg(
@@ -223,7 +220,7 @@ def baseline_ranking_metrics(spark: SparkSession, tables_dir: str, k: int = 10,
     tri = hashed_triples(spark, tables_dir, seed)
     train, test = Sp.train_of(tri, 0.8), Sp.test_of(tri, 0.8)
     means = train.groupBy("movie_id").agg(F.avg("rating").alias("score"))
-    scores = test.select("user_id", "movie_id").distinct().join(bounded_broadcast(means), "movie_id")
+    scores = test.select("user_id", "movie_id").distinct().join(means, "movie_id")
     return M.scored_ranking_metrics(test, scores, k, threshold).select("n_users", "precision", "recall", "f1")
 
 

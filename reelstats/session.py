@@ -2,7 +2,7 @@
 
 Both locations come from the session, so the same code runs on a laptop and on a cluster:
 
-* tables go under ``reelstats.output.dir`` when set, else under ``spark.sql.warehouse.dir``
+* tables go under ``spark.reelstats.output.dir`` when set, else under ``spark.sql.warehouse.dir``
   (the cluster's shared table location);
 * lineage checkpoints (``DataFrame.checkpoint``) go under ``spark.checkpoint.dir``; when the
   session has none (a bare local session), a folder next to the tables is used and
@@ -12,17 +12,23 @@ Both locations come from the session, so the same code runs on a laptop and on a
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "reelstats.output.dir"
+OUTPUT_DIR_KEY = "spark.reelstats.output.dir"
 
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def full_path(path: str) -> str:
+    """An absolute local path, or a URI as it is."""
+    return path.rstrip("/") if "://" in path else os.path.abspath(path)
+
+
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.parsing import strict_decimal, strict_long, strip_one_cr, trim_chars
-from reelstats.operators.common import bounded_broadcast
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
 
@@ -32,24 +31,25 @@ def parse_integer_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def salary_fields(line: Column | str) -> tuple[Column, Column]:
+def salary_fields(line: Column | str, trim: bool = False) -> tuple[Column, Column]:
     """(department, salary) of a 'Department Salary' line; both null when invalid.
 
     One trailing CR is removed and the line is split at every single space, so two
     adjacent spaces make an empty field.  The department is field 1 as written and must be
-    non-empty; the salary is field 2 trimmed of spaces and tabs, a plain 64-bit integer.
-    Later fields are ignored.
+    non-empty; the salary is field 2, a plain 64-bit integer, which spaces and tabs may
+    surround only with ``trim``.  Later fields are ignored.
     """
     fields = F.split(strip_one_cr(line), " ", -1)
     dept = F.try_element_at(fields, F.lit(1))
-    salary = strict_long(trim_chars(F.try_element_at(fields, F.lit(2)), " \t"))
+    salary = F.try_element_at(fields, F.lit(2))
+    salary = strict_long(trim_chars(salary, " \t") if trim else salary)
     ok = (F.size(fields) >= 2) & (dept != F.lit("")) & salary.isNotNull()
     return F.when(ok, dept), F.when(ok, salary)
 
 
-def parse_salary_lines(lines: DataFrame) -> DataFrame:
+def parse_salary_lines(lines: DataFrame, trim: bool = False) -> DataFrame:
     """Adds ``department``, ``salary`` and ``status`` to payroll lines (any other columns kept)."""
-    dept, salary = salary_fields("line")
+    dept, salary = salary_fields("line", trim)
     return lines.select("*", dept.alias("department"), salary.alias("salary")).withColumn(
         "status", F.when(F.col("salary").isNotNull(), F.lit(GOOD)).otherwise(F.lit(BAD))
     )
@@ -76,16 +76,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_rating_lines(lines: DataFrame, header_rows_limit: int = 2_000_000) -> DataFrame:
+def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Adds ``movie_id, rating, user_id`` and ``status`` ('header', 'good' or 'bad').
 
     A line equal to its file's line 1 (after removing one trailing CR) is a header wherever
-    it occurs.  The header table has one row per file; it is broadcast only when its row
-    count is within ``header_rows_limit``, otherwise the match is a shuffled join that
-    adaptive execution can split when one file is huge.
+    it occurs.  The header table has one row per file, so Spark broadcasts it when its bytes
+    allow, and otherwise splits the join where one file is huge.
     """
     clean = lines.select(*LINE_COLUMNS, strip_one_cr("line").alias("clean"))
-    headers = bounded_broadcast(file_headers(lines).withColumn("is_header", F.lit(True)), header_rows_limit)
+    headers = file_headers(lines).withColumn("is_header", F.lit(True))
     movie, rating, user = rating_fields("clean")
     tagged = clean.join(headers, ["file_name", "clean"], "left")
     return tagged.select(

@@ -1,13 +1,15 @@
 """Writing result tables.
 
-A job's table lives in its own folder named after the job under an output root; a rerun
-replaces that folder's contents (Spark's overwrite mode) so rows are never added twice.
+A job's tables live in a folder named after the job under an output root, one folder for
+each run, so a run never changes a table that an earlier one returned.
 The returned DataFrame reads the written files back, so callers get the stored table
 rather than a second evaluation of the plan.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from reelstats.session import output_path
@@ -15,8 +17,8 @@ from reelstats.session import output_path
 
 def write_table(df: DataFrame, name: str, out_dir: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     spark = df.sparkSession
-    path = output_path(spark, name, out_dir)
-    writer = df.write.mode("overwrite").format("parquet")
+    path = output_path(spark, f"{name}/run-{uuid.uuid4().hex}", out_dir)
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

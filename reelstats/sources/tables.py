@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelstats.session import full_path
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """Changes whenever the table's files do: where they are, and a digest of their names, sizes and times."""
+    path = table_path(full_path(tables_dir), name)
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(path).select(file.alias("file")).distinct()
+    return (path, files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The named table; columns are pruned and filters pushed into the scan by Catalyst."""
     return spark.read.parquet(table_path(tables_dir, name))

@@ -22,8 +22,6 @@ from reelstats.sources.lines import (
 from reelstats.functions.parsing import strip_one_cr
 from reelstats.streaming import sinks as K
 
-DEDUP_DELAY = "7 days"
-
 
 def streaming_parity_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,31 +66,21 @@ def streaming_department_totals(spark: SparkSession, tables_dir: str, out_dir: s
     return K.current(spark, name, ["department"], ["n", "total"], "department string, n bigint, total bigint", out_dir)
 
 
-def _dedup_ratings(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None, delay: str) -> DataFrame:
-    """Valid ratings with exact repeats dropped across batches.
+def _dedup_ratings(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Valid ratings with exact repeats dropped across batches, whatever order the files arrive in.
 
-    The state of seen rows is bounded by a watermark on ``ingested_at``: rows arrive in
-    ingestion order, and a row equal to another has the same ``ingested_at``, so repeats
-    are caught while the watermark lags by ``delay``.
+    No row is ever too late, so the state holds every distinct row; run long streams with
+    Spark's RocksDB state store, which keeps it on disk.
     """
     rows = K.table_stream(spark, tables_dir, "movie_ratings", max_files_per_trigger).select(*RATING_COLUMNS)
-    # Watermarks need a zoned timestamp; the derived column is a function of ingested_at,
-    # so deduplicating on it as well does not change which rows are equal.
-    return (
-        rows.where(F.col("rating").isNotNull())
-        .withColumn("_event", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_event", delay)
-        .dropDuplicates([*RATING_COLUMNS, "_event"])
-        .drop("_event")
-    )
+    return rows.where(F.col("rating").isNotNull()).dropDuplicates(RATING_COLUMNS)
 
 
 def streaming_item_rating_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
-                                delay: str = DEDUP_DELAY) -> DataFrame:
+                                checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running mean rating and rating count of every movie."""
     name = K.stream_name("item_rating_stats", tables_dir)
-    stats = _dedup_ratings(spark, tables_dir, max_files_per_trigger, delay).groupBy("movie_id").agg(
+    stats = _dedup_ratings(spark, tables_dir, max_files_per_trigger).groupBy("movie_id").agg(
         F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n_ratings")
     )
     K.run(K.start_changelog(stats, name, out_dir, checkpoint_dir))
@@ -101,8 +89,7 @@ def streaming_item_rating_stats(spark: SparkSession, tables_dir: str, out_dir: s
 
 
 def streaming_daily_rating_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                  checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
-                                  delay: str = DEDUP_DELAY) -> DataFrame:
+                                  checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rating count, mean and late-arrival count per calendar day of ``rated_at``.
 
     A late row (ingested more than 24 hours after it was rated) still updates its own day:
@@ -110,7 +97,7 @@ def streaming_daily_rating_counts(spark: SparkSession, tables_dir: str, out_dir:
     thousand days, so it stays small.
     """
     name = K.stream_name("daily_rating_counts", tables_dir)
-    rows = _dedup_ratings(spark, tables_dir, max_files_per_trigger, delay).where(F.col("rated_at").isNotNull())
+    rows = _dedup_ratings(spark, tables_dir, max_files_per_trigger).where(F.col("rated_at").isNotNull())
     late = F.col("ingested_at") > F.col("rated_at") + F.expr("INTERVAL 24 HOURS")
     daily = rows.groupBy(F.to_date("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total"), F.count_if(late).alias("n_late")

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.session import join_path, output_root
+from reelstats.session import full_path, join_path, output_root
 from reelstats.sources.tables import table_path
 
 
 # Version of the streams' state and output layout; a change of layout gets fresh folders
 # instead of resuming from a checkpoint whose state no longer fits.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
+
+# How reading fails while no batch has been written.
+NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def stream_name(name: str, tables_dir: str) -> str:
     """A stable per-input name, so each input folder keeps its own checkpoint and output."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    digest = hashlib.sha1(full_path(tables_dir).encode()).hexdigest()[:10]
     return f"{name}-v{LAYOUT_VERSION}-{digest}"
 
 
@@ -94,7 +97,9 @@ def appended_rows(spark: SparkSession, name: str, schema, out_dir: str | None =
     path = join_path(out_dir or output_root(spark), "streams", name, "rows")
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # no batch committed yet: an empty table
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_YET:
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -106,7 +111,9 @@ def current(spark: SparkSession, name: str, keys: list[str], values: list[str],
     path = changelog_path(spark, name, out_dir)
     try:
         log = spark.read.parquet(path)
-    except Exception:  # no batch published yet: an empty table
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_YET:
+            raise
         return spark.createDataFrame([], schema)
     latest = F.max_by(F.struct(*values), "batch_id")
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

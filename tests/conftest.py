@@ -51,7 +51,7 @@ def spark(scratch):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("reelstats.output.dir", os.path.join(scratch, "tables"))
+        .config("spark.reelstats.output.dir", os.path.join(scratch, "tables"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

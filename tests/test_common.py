@@ -1,10 +1,10 @@
-"""Planning helpers: dense ids, size-checked broadcast, per-key top-k plans."""
+"""Planning helpers: dense ids, per-key top-k plans."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from reelstats.operators.common import bounded_broadcast, dense_index, ranked, top_k
+from reelstats.operators.common import dense_index, ranked, top_k
 from reelstats.operators.factorization import build_codec, decode, encode
 
 
@@ -28,17 +28,6 @@ def test_wide_id_codec_round_trip(spark):
     assert sorted(r.user_id for r in back.collect()) == sorted(r.user_id for r in df.collect())
 
 
-def test_bounded_broadcast_falls_back_above_bound(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, 50), "k"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, 5), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_ranked_uses_partial_group_limit(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
     out = ranked(df, ["g"], [F.desc("v")], 2)

@@ -107,3 +107,9 @@ def test_exact_median_beyond_double_precision(spark):
     df = spark.createDataFrame(rows, "department string, salary long")
     got = {r.department: r.median for r in group_report(df, "department", "salary", exact=True).collect()}
     assert got == {"a": big - 1, "b": 2, "c": 7}
+
+
+def test_salary_field_is_trimmed_only_on_request(spark):
+    lines = _lines(spark, ["Ops 100\t", "Ops 100"])
+    assert parse_salary_lines(lines).where("status = 'good'").count() == 1
+    assert parse_salary_lines(lines, trim=True).where("status = 'good'").count() == 2

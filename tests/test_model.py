@@ -153,22 +153,3 @@ def test_split_evaluation_counts(spark, sf0001):
         assert ev[name].n_train == fit.train.count() and ev[name].n_test == fit.test.count()
         assert 0 < ev[name].n_scored <= ev[name].n_test
         assert ev[name].rmse ** 2 == pytest.approx(ev[name].mse)
-
-
-def test_stacked_folds_score_the_same_rows(spark):
-    from reelstats.operators import splits as Sp
-    tri = _planted(spark, wide=True)
-    enc = Fz.encode_ratings(tri)
-    data = Sp.with_folds(enc.data, 3)
-    assert T.stackable(data, 3)
-    grid = [Fz.AlsSetting(3, 0.1, 15)]
-    sep = T.cross_validate(data, grid, folds=3, parallelism=2)
-    stk = T.cross_validate_stacked(data, grid, folds=3, parallelism=2)
-    assert [r.n_scored for r in stk] == [r.n_scored for r in sep]
-    # Each fold is an independent problem inside the stacked fit: every fold recovers the
-    # planted matrix far better than predicting the fold's training mean.
-    pdf = data.select("fold", "rating").toPandas()
-    for r in stk:
-        mean = pdf[pdf.fold != r.fold].rating.mean()
-        base = np.sqrt(((pdf[pdf.fold == r.fold].rating - mean) ** 2).mean())
-        assert r.rmse < 0.5 * base

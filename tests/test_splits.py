@@ -63,3 +63,15 @@ def test_fold_laws(spark, sf001):
     assert folds.groupBy("user_id", "movie_id").agg(F.countDistinct("fold").alias("k")).where("k > 1").count() == 0
     again = P.cv_fold_assignment(spark, sf001).repartition(3)
     assert folds.exceptAll(again).count() == 0
+
+
+def test_added_ratings_are_seen(spark, sf0001, tmp_path):
+    from reelstats.plans.splits import hashed_triples
+
+    path = str(tmp_path / "movie_ratings.parquet")
+    spark.read.parquet(f"{sf0001}/movie_ratings.parquet").write.parquet(path)
+    before = hashed_triples(spark, str(tmp_path)).count()
+    # A made-up rating that no one has given.
+    new = spark.sql("select 5L movie_id, 4.0D rating, 987654321L user_id, null rated_at, null ingested_at")
+    new.select("movie_id", "rating", "user_id").write.mode("append").parquet(path)
+    assert hashed_triples(spark, str(tmp_path)).count() == before + 1

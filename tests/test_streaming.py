@@ -97,6 +97,19 @@ def test_word_and_parity_counts_any_order_and_batching(spark, odd_dir, tmp_path)
     assert_same(got, duckdb_result(odd_dir, feeds.INTEGER_PARITY_SQL))
 
 
+def test_ratings_in_any_file_order(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    # Newest files first, one per micro-batch: nothing may count as too late.
+    src = str(tmp_path / "tables")
+    ratings = spark.read.parquet(os.path.join(odd_dir, "movie_ratings.parquet"))
+    ratings.repartitionByRange(4, F.desc("ingested_at")).write.parquet(os.path.join(src, "movie_ratings.parquet"))
+    stats = J.streaming_item_rating_stats(spark, src, out_dir=str(tmp_path / "a"), max_files_per_trigger=1)
+    assert_same(stats, duckdb_result(odd_dir, rating_stats.ITEM_RATING_STATS_SQL))
+    days = J.streaming_daily_rating_counts(spark, src, out_dir=str(tmp_path / "b"), max_files_per_trigger=1)
+    assert_same(days, duckdb_result(odd_dir, DAILY_SQL))
+
+
 def test_exact_repeat_in_a_later_batch_counts_once(spark, tmp_path):
     import datetime as dt
 
