@@ -174,7 +174,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_
         return [pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(FEATURES), dtype=np.int32), found.ravel())]
 
     field = T.StructField("features", T.ArrayType(T.DoubleType()))
-    rows = append_columns(texts, "text", [field], compute, ["doc_id", "quality"]).orderBy("doc_id").collect()
+    rows = append_columns(texts, "text", [field], compute, ["doc_id", "quality"]).collect()
+    rows.sort(key=lambda r: r.doc_id)
     features = np.array([r.features for r in rows], float).reshape(-1, len(FEATURES))
     return fit_additive_model(features, np.array([r.quality for r in rows], float))
 

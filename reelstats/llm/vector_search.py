@@ -136,7 +136,7 @@ def nearest_vectors(
     sound = usable_vectors(vectors)
     total = sound.count()
     part = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_vectors / max(total, 1))
-    sample = sound.where(part).orderBy("vec_id").toPandas() if total else None
+    sample = sound.where(part).toPandas().sort_values("vec_id") if total else None
     if sample is None or sample.empty:
         sample = sound.limit(1).toPandas()
     if sample.empty:
