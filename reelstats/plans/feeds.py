@@ -121,7 +121,7 @@ SALARY_LINES_PARSE_SQL = f"SELECT * FROM {VALID_SALARIES_SQL}"
 
 
 def salary_department_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per department: n, total, mean, sketch median and sample standard deviation."""
+    """Per department: n, total, mean, exact lower median and sample standard deviation."""
     parsed = _salaries(spark, tables_dir).cache()
     try:
         write_table(quarantine(parsed), "salary_report_quarantine", out_dir)
@@ -147,7 +147,7 @@ SELECT department, count(*) AS n, CAST(sum(salary) AS BIGINT) AS total FROM {VAL
 def salary_group_stats_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department: n, mean, exact lower median and sample standard deviation."""
     good = _valid_salaries(spark, tables_dir)
-    return S.group_report(good, "department", "salary", exact=True).select("department", "n", "mean", "median", "std")
+    return S.group_report(good, "department", "salary").select("department", "n", "mean", "median", "std")
 
 
 SALARY_GROUP_STATS_EXACT_SQL = f"""
@@ -224,14 +224,9 @@ FROM (SELECT range AS bin FROM range(20)) b CROSS JOIN r LEFT JOIN c ON c.bin =
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 
 
-def salary_deciles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Sketch deciles per department; each value's rank is within n/accuracy of ceil(p*n).
-
-    Memory per department is bounded by ``accuracy``, whatever the payroll size.
-    """
-    return S.approx_quantiles(_valid_salaries(spark, tables_dir), "department", "salary", DECILES, accuracy).select(
-        F.col("department"), "p", "n", "value"
-    )
+def salary_deciles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deciles per department: the salary at rank ceil(p*n), exact although an approximation would do."""
+    return S.quantiles(_valid_salaries(spark, tables_dir), "department", "salary", DECILES)
 
 
 # ------------------------------------------------------------------------ rating CSV

@@ -105,7 +105,7 @@ def test_exact_median_beyond_double_precision(spark):
     big = 9223372036854775807
     rows = [("a", big), ("a", big - 1), ("a", big - 2), ("b", 1), ("b", 2), ("b", 3), ("b", 4), ("c", 7)]
     df = spark.createDataFrame(rows, "department string, salary long")
-    got = {r.department: r.median for r in group_report(df, "department", "salary", exact=True).collect()}
+    got = {r.department: r.median for r in group_report(df, "department", "salary").collect()}
     assert got == {"a": big - 1, "b": 2, "c": 7}
 
 
@@ -113,3 +113,19 @@ def test_salary_field_is_trimmed_only_on_request(spark):
     lines = _lines(spark, ["Ops 100\t", "Ops 100"])
     assert parse_salary_lines(lines).where("status = 'good'").count() == 1
     assert parse_salary_lines(lines, trim=True).where("status = 'good'").count() == 2
+
+
+def test_quantiles_of_one_heavy_department_and_of_huge_salaries(spark):
+    from reelstats.operators import stats
+
+    top = 2**62
+    # Made-up salaries: 1 to 1001 and two far outliers; three beyond the exact range of doubles; a single one.
+    rows = [("a", i) for i in range(1, 1002)] + [("a", -5000), ("a", 9000)] + [("b", top + i) for i in (3, 5, 7)] + [("c", 4)]
+    df = spark.createDataFrame(rows, "department string, salary long").repartition(7)
+    box = {r.department: tuple(r)[1:] for r in stats.box_stats(df, "department", "salary").collect()}
+    assert box["a"] == (1003, 250.5, 501.0, 751.5, 1, 1001, 2)
+    assert box["b"][4:] == (top + 3, top + 7, 0) and box["c"] == (1, 4.0, 4.0, 4.0, 4, 4, 0)
+    assert {tuple(r) for r in stats.outliers(df, "department", "salary").select("salary", "side").collect()} == {(-5000, "low"), (9000, "high")}
+    found = {(r.department, r.p): r.value for r in stats.quantiles(df, "department", "salary", [0.1, 0.5, 0.9]).collect()}
+    assert found == {("a", 0.1): 100, ("a", 0.5): 501, ("a", 0.9): 902, ("b", 0.1): top + 3, ("b", 0.5): top + 5, ("b", 0.9): top + 7,
+                     ("c", 0.1): 4, ("c", 0.5): 4, ("c", 0.9): 4}
