@@ -37,6 +37,9 @@ SKETCH_SHINGLES = 6
 SIGNATURE_BITS = 1024
 MOST_UNLIKE = 133
 
+#: The table of bits by which most documents without a match are left out early has at most 2**(FILTER_BITS - 6) rows.
+FILTER_BITS = 24
+
 BYTES = np.arange(256)
 UPPER = (BYTES >= 0x41) & (BYTES <= 0x5A)
 #: Words are runs of letters, digits and all characters beyond ASCII; case does not matter.
@@ -191,6 +194,18 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def possibly_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (doc_id, text) that may be among ``ids`` (doc_id): all that are, and some others.
+
+    Each id sets one of ``2**FILTER_BITS`` bits.  That table never grows beyond its fixed size, so it is
+    broadcast, and texts that no one needs are not shuffled.  With far more ids than bits, all rows pass.
+    """
+    place = f"shiftrightunsigned(xxhash64(doc_id), {64 - FILTER_BITS})"
+    word, bit = F.expr(f"{place} div 64").alias("word"), f"cast({place} % 64 AS int)"
+    bits = ids.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
+    return texts.select("*", word).join(F.broadcast(bits), "word").where(F.expr(f"getbit(bits, {bit}) = 1")).drop("word", "bits")
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id``: each document of ``docs`` (doc_id, text) with the smallest id of its group of near duplicates.
 
@@ -211,7 +226,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     buckets = distinct.where("sketches is not null").select("doc_id", "shingles", F.explode("sketches").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(sizes, "bucket"), "members")
-    texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    matched = members.select("doc_id").distinct()
+    # An inner join, as Spark would move a semi join below the early filter.
+    texts = possibly_among(docs.select("doc_id", "text"), matched).join(matched, "doc_id")
     texts = stored(append_columns(texts, "text", [T.StructField("signature", T.ArrayType(T.LongType()))], signatures), "texts")
 
     # The document that shares the most sketches with others is the most typical of each bucket.

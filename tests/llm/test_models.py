@@ -101,3 +101,11 @@ def test_nearest_vectors(spark):
     assert found[found.query_id == 0].sort_values("rank").vec_id.tolist() == list(range(3000, 3010))
     few = vectors.where("vec_id < 3")
     assert vector_search.nearest_vectors(few, few).count() == 6 and vector_search.nearest_vectors(few.limit(0), few).count() == 0
+
+
+def test_early_filter_keeps_every_wanted_text(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id as doc_id", "'x' as text")
+    wanted = spark.range(-300, 300).selectExpr("id * 7 as doc_id")
+    left = {r.doc_id for r in near_duplicates.possibly_among(texts, wanted).collect()}
+    assert left >= {7 * i for i in range(-300, 300)} and len(left) < 620
+    assert near_duplicates.possibly_among(texts, wanted.limit(0)).count() == 0
