@@ -18,6 +18,7 @@ from reelstats.operators import metrics as M
 from reelstats.operators import splits as Sp
 from reelstats.plans.splits import hashed_triples
 from reelstats.sources import read_table, table_version, write_table
+from reelstats.sources.text_files import keys_to_table
 
 
 @dataclass
@@ -100,23 +101,30 @@ def top_users_per_item(spark: SparkSession, tables_dir: str, k: int = 10, out_di
     return write_table(Fz.recommend_all_movies(f.model, k), "top_users_per_item", out_dir)
 
 
-def requested_lengths(spark: SparkSession, tables_dir: str, default_n: int = 5) -> DataFrame:
-    """``user_id, n``: each requesting user's longest asked list, ``default_n`` when none given."""
+def requested_lengths(spark: SparkSession, tables_dir: str, default_n: int = 5, users: list[int] | None = None) -> DataFrame:
+    """``user_id, n``: each requesting user's longest asked list, ``default_n`` when none given.
+
+    With ``users``, these are asked for instead of those in the requests table, ``default_n`` movies each.
+    """
+    if users is not None:
+        return keys_to_table(spark, users).withColumn("n", F.lit(default_n))
     req = read_table(spark, tables_dir, "rec_requests").where(F.col("user_id").isNotNull())
     return req.groupBy("user_id").agg(F.coalesce(F.max("top_n"), F.lit(default_n)).alias("n"))
 
 
-def chosen_user_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None, blocks: int = 10) -> DataFrame:
+def chosen_user_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None, blocks: int = 10,
+                                users: list[int] | None = None, n: int = 5) -> DataFrame:
     """Top-n movies for each requesting user present in training; rated movies may appear."""
     f = fitted(spark, tables_dir, blocks=blocks)
-    recs = Fz.recommend_for_users(f.model, f.enc, requested_lengths(spark, tables_dir))
+    recs = Fz.recommend_for_users(f.model, f.enc, requested_lengths(spark, tables_dir, n, users))
     return write_table(recs, "chosen_user_recommendations", out_dir)
 
 
-def unseen_item_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None, blocks: int = 10) -> DataFrame:
+def unseen_item_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None, blocks: int = 10,
+                                users: list[int] | None = None, n: int = 5) -> DataFrame:
     """Top-n movies for each requesting user, leaving out every movie the user has any row for."""
     f = fitted(spark, tables_dir, blocks=blocks)
-    wanted = requested_lengths(spark, tables_dir)
+    wanted = requested_lengths(spark, tables_dir, n, users)
     rated = (
         read_table(spark, tables_dir, "movie_ratings")
         .select("user_id", "movie_id")

@@ -153,3 +153,10 @@ def test_split_evaluation_counts(spark, sf0001):
         assert ev[name].n_train == fit.train.count() and ev[name].n_test == fit.test.count()
         assert 0 < ev[name].n_scored <= ev[name].n_test
         assert ev[name].rmse ** 2 == pytest.approx(ev[name].mse)
+
+
+def test_users_can_be_named_directly(spark, sf0001):
+    known = [r.user_id for r in Mo.fitted(spark, sf0001).train.select("user_id").distinct().orderBy("user_id").limit(2).collect()]
+    for job in (Mo.chosen_user_recommendations, Mo.unseen_item_recommendations):
+        found = job(spark, sf0001, users=[*known, -1], n=3).groupBy("user_id").count().collect()
+        assert {tuple(r) for r in found} == {(u, 3) for u in known}
