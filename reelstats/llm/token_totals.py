@@ -8,6 +8,7 @@ leaves the totals as they are.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 import pyarrow as pa
@@ -54,7 +55,7 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 def commit_batch(changes: DataFrame, ledger: str, batch_id: str) -> None:
     """Appends the summed ``changes`` of a batch to the ``ledger`` folder.
 
-    The first complete attempt of a batch counts, whatever later attempts hold.  A group whose
+    The first complete attempt of a batch that changes anything counts, whatever later attempts hold.  A group whose
     changes cancel out adds nothing.  Null sources and languages are groups of their own, and
     null counts add no tokens.
     """
@@ -65,9 +66,9 @@ def commit_batch(changes: DataFrame, ledger: str, batch_id: str) -> None:
         .where("documents != 0 or tokens != 0")
         .checkpoint()
     )
-    attempt = sums.withColumns(
-        {"batch_id": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex), "attempt_rows": F.lit(sums.count())}
-    )
+    # Attempts sort by time, and the random part keeps two of the same moment apart.
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    attempt = sums.withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(name), "attempt_rows": F.lit(sums.count())})
     attempt.write.mode("append").parquet(ledger)
 
 
