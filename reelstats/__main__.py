@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.plans import corpus, feeds, model, rating_stats, splits, tuning
+from reelstats.plans import corpus, evaluation, feeds, model, rating_stats, recommendations, segments, splits, tuning
 from reelstats.streaming import jobs as streaming_jobs
 
-MODULES = [rating_stats, feeds, corpus, splits, model, tuning, streaming_jobs]
+MODULES = [rating_stats, feeds, corpus, splits, model, tuning, recommendations, evaluation, segments, streaming_jobs]
 
 
 def jobs() -> dict:

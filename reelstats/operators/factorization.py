@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.common import dense_index, ranked
+from reelstats.operators.products import best_products
 
 INT_LIMIT = 2**31
 
@@ -137,69 +138,42 @@ def factor_table(model: RatingsModel) -> DataFrame:
     return long(model.user_factors(), "user", "user_id").unionByName(long(model.movie_factors(), "movie", "movie_id"))
 
 
-def _explode_recs(recs: DataFrame, key_code: str, other_code: str) -> DataFrame:
-    return recs.select(key_code, F.explode("recommendations").alias("r")).select(
-        key_code, F.col(f"r.{other_code}").alias(other_code), F.col("r.rating").cast("float").alias("score")
-    )
+def _best_first(near: DataFrame, key: str, other: str, k: int | None) -> DataFrame:
+    """``key, pos, other, score`` in descending order of score, ties by the smaller id."""
+    lists = ranked(near, ["query"], [F.desc("score"), F.asc("candidate")], k)
+    return lists.select(F.col("query").alias(key), "pos", F.col("candidate").alias(other), "score")
 
 
 def recommend_all_users(model: RatingsModel, k: int = 10) -> DataFrame:
-    """Top-``k`` movies for every training user: ``user_id, pos, movie_id, score``.
-
-    Spark's blocked top-k scores every user against every movie block; the short lists
-    are then decoded and renumbered by (score desc, movie_id asc).
-    """
-    recs = _explode_recs(model.model.recommendForAllUsers(k), "_u", "_m")
-    out = decode(decode(recs, "_u", model.users, "user_id"), "_m", model.movies, "movie_id")
-    return ranked(out, ["user_id"], [F.desc("score"), F.asc("movie_id")], k).select("user_id", "pos", "movie_id", "score")
+    """Top-``k`` movies for every training user: ``user_id, pos, movie_id, score``."""
+    users = model.user_factors().select(F.col("user_id").alias("query"), F.lit(k).alias("n"), "features")
+    movies = model.movie_factors().select(F.col("movie_id").alias("candidate"), "features")
+    return _best_first(best_products(users, movies), "user_id", "movie_id", k)
 
 
 def recommend_all_movies(model: RatingsModel, k: int = 10) -> DataFrame:
     """Top-``k`` users for every training movie: ``movie_id, pos, user_id, score``."""
-    recs = _explode_recs(model.model.recommendForAllItems(k), "_m", "_u")
-    out = decode(decode(recs, "_u", model.users, "user_id"), "_m", model.movies, "movie_id")
-    return ranked(out, ["movie_id"], [F.desc("score"), F.asc("user_id")], k).select("movie_id", "pos", "user_id", "score")
-
-
-def _tier(n: Column) -> Column:
-    """Next power of two at or above n, so a few list lengths cover all requests."""
-    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n, F.lit(1))))).cast("int")
+    movies = model.movie_factors().select(F.col("movie_id").alias("query"), F.lit(k).alias("n"), "features")
+    users = model.user_factors().select(F.col("user_id").alias("candidate"), "features")
+    return _best_first(best_products(movies, users), "movie_id", "user_id", k)
 
 
-def recommend_for_users(model: RatingsModel, enc: EncodedRatings, wanted: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+def recommend_for_users(model: RatingsModel, wanted: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
     """Top-n movies for chosen users, n given per user.
 
-    ``wanted`` has ``user_id, n``.  With ``exclude`` (``user_id, movie_id`` pairs to leave
-    out), each user's list is fetched ``n + r`` long, where r is the number of the user's
-    excluded movies among training movies, so at least n candidates remain after the
-    anti join: the result is exact without scoring every movie.  Users are grouped by the
-    power of two above their fetch length, so one blocked top-k job runs per length class
-    (at most log2 of the catalogue size of them), each over only its users.
+    ``wanted`` has ``user_id, n``, one row for each user; users unknown to the model get no list.
+    With ``exclude`` (``user_id, movie_id`` pairs to leave out), each user's list is fetched
+    ``n + r`` long, where r is the number of the user's excluded movies among training movies, so
+    at least n candidates remain after the anti join.
     """
-    users = enc.encode_users(wanted.select("user_id", "n"))
-    if exclude is not None:
-        movies = model.model.itemFactors.select(F.col("id").alias("_m"))
-        excl = enc.encode(exclude.select("user_id", "movie_id").distinct()).join(movies, "_m", "left_semi")
-        extra = excl.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
-        users = users.join(extra, "user_id", "left").withColumn("_fetch", F.col("n") + F.coalesce("_r", F.lit(0)))
+    movies = model.movie_factors().select(F.col("movie_id").alias("candidate"), "features")
+    users = model.user_factors().join(wanted.where("n > 0").select("user_id", "n"), "user_id").withColumnRenamed("user_id", "query")
+    if exclude is None:
+        near = best_products(users, movies)
     else:
-        users = users.withColumn("_fetch", F.col("n"))
-    users = users.withColumn("_tier", _tier(F.col("_fetch"))).checkpoint()
-    # At most log2(catalogue size) + 1 distinct classes come back to the driver.
-    tiers = [r["_tier"] for r in users.select("_tier").distinct().collect()]
-    parts = []
-    for t in sorted(tiers):
-        subset = users.where(F.col("_tier") == t).select("_u")
-        parts.append(_explode_recs(model.model.recommendForUserSubset(subset, t), "_u", "_m"))
-    if not parts:
-        return users.select("user_id", F.lit(0).alias("pos"), F.lit(0).cast("bigint").alias("movie_id"),
-                            F.lit(0.0).cast("float").alias("score")).limit(0)
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    recs = recs.join(users.select("_u", "user_id", "n"), "_u").drop("_u")
-    recs = decode(recs, "_m", model.movies, "movie_id")
-    if exclude is not None:
-        recs = recs.join(exclude.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
-    out = ranked(recs, ["user_id"], [F.desc("score"), F.asc("movie_id")], None)
-    return out.where(F.col("pos") <= F.col("n")).select("user_id", "pos", "movie_id", "score")
+        left_out = exclude.select(F.col("user_id").alias("query"), F.col("movie_id").alias("candidate")).distinct()
+        extra = left_out.join(movies, "candidate", "left_semi").groupBy("query").agg(F.count("*").alias("_r"))
+        longer = users.join(extra, "query", "left").withColumn("n", F.col("n") + F.coalesce("_r", F.lit(0)))
+        near = best_products(longer, movies).join(left_out, ["query", "candidate"], "left_anti")
+    lists = _best_first(near, "user_id", "movie_id", None)
+    return lists.join(wanted.select("user_id", "n"), "user_id").where("pos <= n").drop("n")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import words as Wd
-from reelstats.operators.common import top_k
+from reelstats.operators.common import ranked, top_k
+from reelstats.session import checkpoint_root
 from reelstats.sources import read_table, write_table
 
 # Default search terms of the term-count jobs, in their listed order.
@@ -116,6 +117,43 @@ SELECT r.work_id, pos, word, n, t.title FROM r
 LEFT JOIN (SELECT work_id, min(title) AS title FROM corpus_works GROUP BY work_id) t USING (work_id) WHERE pos <= 10"""
 
 
+def work_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each work apart: frequent in it, yet in few other works of its language.
+
+    Works of unknown language are compared with each other.  A word scores its count in the work times
+    the logarithm of how many works there are for each one that has it.
+    """
+    checkpoint_root(spark)
+    works = read_table(spark, tables_dir, "corpus_works").groupBy("work_id").agg(
+        F.min("title").alias("title"), F.min("language").alias("language")
+    )
+    counts = word_counts_by_work(spark, tables_dir).join(works, "work_id", "left").checkpoint()
+    spread = counts.groupBy("language", "word").agg(F.count("*").alias("n_works"))
+    sizes = counts.select("language", "work_id").distinct().groupBy("language").agg(F.count("*").alias("works"))
+    scored = (
+        counts.alias("c")
+        .join(spread.alias("s"), F.expr("c.language <=> s.language and c.word = s.word"))
+        .join(sizes.alias("g"), F.expr("c.language <=> g.language"))
+        .select("work_id", "c.word", "n", "n_works", F.round(F.col("n") * F.ln(F.col("works") / F.col("n_works")), 6).alias("score"), "title")
+        .where("score > 0")
+    )
+    return ranked(scored, ["work_id"], [F.desc("score"), F.asc("word")], k).select(
+        "work_id", "pos", "word", "n", "n_works", "score", "title"
+    )
+
+
+WORK_KEYWORDS_SQL = f"""
+WITH c AS (SELECT work_id, word, count(*) AS n FROM {CLEAN_TOKENS_SQL} GROUP BY work_id, word),
+k AS (SELECT work_id, min(title) AS title, min(language) AS language FROM corpus_works GROUP BY work_id),
+t AS (SELECT c.*, title, language FROM c LEFT JOIN k USING (work_id)),
+g AS (SELECT language, count(*) AS works FROM (SELECT DISTINCT language, work_id FROM t) GROUP BY language),
+s AS (SELECT t.*, count(*) OVER (PARTITION BY t.language, word) AS n_works, works
+      FROM t JOIN g ON t.language IS NOT DISTINCT FROM g.language),
+r AS (SELECT work_id, word, n, n_works, round(n * ln(works / n_works), 6) AS score, title FROM s)
+SELECT work_id, CAST(row_number() OVER (PARTITION BY work_id ORDER BY score DESC, word) AS INTEGER) AS pos, word, n, n_works, score, title
+FROM r WHERE score > 0 QUALIFY pos <= 10"""
+
+
 def corpus_vocabulary_size_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact token count and a HyperLogLog++ estimate of the number of distinct words.
 

@@ -19,7 +19,9 @@ from reelstats.sources.lines import (
     parse_rating_lines,
     parse_salary_lines,
     quarantine,
+    rating_fields,
 )
+from reelstats.sources.text_files import read_text_lines
 
 # ---------------------------------------------------------------- SQL building blocks
 # Trim of spaces, tabs, CR and LF; plain signed integer text; one trailing CR removed.
@@ -291,3 +293,19 @@ UNION ALL
 SELECT 'ratings', file_name, count(*), count(*) FILTER (WHERE is_header),
        count(*) FILTER (WHERE ok AND NOT is_header), count(*) FILTER (WHERE NOT ok AND NOT is_header)
 FROM {PARSED_RATING_LINES_SQL} GROUP BY file_name"""
+
+
+def rating_files_load(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Loads the rating CSV files under ``path`` as typed ratings.
+
+    Lines equal to their file's first line are headers and go.  Good and bad lines are written in one
+    pass, as the parts ``status=good`` and ``status=bad`` of one table; bad ones keep their file and text.
+    """
+    lines = read_text_lines(spark, path).where("line != header")
+    movie, rating, user = rating_fields("line")
+    parsed = lines.select(
+        "file_name", movie.alias("movie_id"), rating.alias("rating"), user.alias("user_id"),
+        F.when(movie.isNull(), F.col("line")).alias("bad_line"), F.when(movie.isNull(), BAD).otherwise(GOOD).alias("status"),
+    )
+    stored = write_table(parsed, "rating_files", out_dir, partition_by=["status"])
+    return stored.where(F.col("status") == GOOD).select("file_name", "movie_id", "rating", "user_id")

@@ -116,7 +116,7 @@ def chosen_user_recommendations(spark: SparkSession, tables_dir: str, out_dir: s
                                 users: list[int] | None = None, n: int = 5) -> DataFrame:
     """Top-n movies for each requesting user present in training; rated movies may appear."""
     f = fitted(spark, tables_dir, blocks=blocks)
-    recs = Fz.recommend_for_users(f.model, f.enc, requested_lengths(spark, tables_dir, n, users))
+    recs = Fz.recommend_for_users(f.model, requested_lengths(spark, tables_dir, n, users))
     return write_table(recs, "chosen_user_recommendations", out_dir)
 
 
@@ -130,7 +130,7 @@ def unseen_item_recommendations(spark: SparkSession, tables_dir: str, out_dir: s
         .select("user_id", "movie_id")
         .join(wanted.select("user_id"), "user_id", "left_semi")
     )
-    recs = Fz.recommend_for_users(f.model, f.enc, wanted, exclude=rated)
+    recs = Fz.recommend_for_users(f.model, wanted, exclude=rated)
     return write_table(recs, "unseen_item_recommendations", out_dir)
 
 

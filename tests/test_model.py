@@ -64,8 +64,7 @@ def test_all_user_recommendations_match_brute_force(spark, sf0001, factors):
     assert set(recs.user_id) == set(users)
     got = {u: g.sort_values("pos").movie_id.tolist() for u, g in recs.groupby("user_id")}
     want = _brute_top(users, movies, list(users), 10)
-    agree = sum(got[u] == want[u] for u in users)
-    assert agree >= 0.99 * len(users)
+    assert got == want
     assert (recs.groupby("user_id").score.apply(lambda s: s.is_monotonic_decreasing)).all()
 
 

@@ -38,6 +38,19 @@ def test_payroll_file_round_trip(spark, sf001, tmp_path):
     assert got == sorted(zip(want.department, want.salary))
 
 
+def test_rating_files_load(spark, tmp_path):
+    # Made-up files: other line ends, repeated headers, bad lines, and headers that differ between files.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_bytes(b"m,r,u\r\n1,3.5,7\r\nm,r,u\r\n\r\n 2 ,+4,8,x\r\n1,3.5,7\r\n")
+    (tmp_path / "in" / "b.csv").write_bytes(b"movie,rating,user\rm,r,u\r5,NaN,1\r-6,.5,9223372036854775807")
+    found = feeds.rating_files_load(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a.csv", 1, 3.5, 7), ("a.csv", 1, 3.5, 7), ("a.csv", 2, 4.0, 8), ("b.csv", -6, 0.5, 9223372036854775807)
+    ]
+    stored = spark.read.parquet(str(tmp_path / "out" / "rating_files" / "*")).where("bad_line is not null")
+    assert sorted(map(tuple, stored.select("file_name", "bad_line").collect())) == [("a.csv", ""), ("b.csv", "5,NaN,1"), ("b.csv", "m,r,u")]
+
+
 def test_sample_by_fraction_table(spark):
     # Made-up ratings of three users and per-user fractions.
     rows = [(u, m, 3.0) for u in (1, 2, 3) for m in range(400)]
