@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from reelstats.functions.text import normalized_words
 from reelstats.operators.ratings import RATING_COLUMNS
 from reelstats.sources.lines import (
+    BAD,
+    GOOD,
     LINE_COLUMNS,
     file_headers,
     integer_value,
@@ -31,7 +33,7 @@ def streaming_parity_counts(spark: SparkSession, tables_dir: str, out_dir: str |
     v = integer_value("line")
     parity = F.when(v % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
     counts = lines.where(v.isNotNull()).groupBy(parity.alias("parity")).agg(F.count(F.lit(1)).alias("n"))
-    K.run(K.start_changelog(counts, name, out_dir, checkpoint_dir))
+    K.run(K.start_changelog(counts, name, ["parity"], out_dir, checkpoint_dir))
     cur = K.current(spark, name, ["parity"], ["n"], "parity string, n bigint", out_dir)
     labels = spark.createDataFrame([("even",), ("odd",)], "parity string")
     return labels.join(cur, "parity", "left").select("parity", F.coalesce("n", F.lit(0)).alias("n"))
@@ -45,7 +47,7 @@ def streaming_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
     counts = lines.select(F.explode(normalized_words("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
-    K.run(K.start_changelog(counts, name, out_dir, checkpoint_dir))
+    K.run(K.start_changelog(counts, name, ["word"], out_dir, checkpoint_dir))
     return K.current(spark, name, ["word"], ["n"], "word string, n bigint", out_dir)
 
 
@@ -61,7 +63,7 @@ def streaming_department_totals(spark: SparkSession, tables_dir: str, out_dir: s
         F.count(F.lit(1)).alias("n"), F.try_sum("salary").alias("total")
     )
     q_bad = K.start_append(bad, name + "-quarantine", out_dir, checkpoint_dir)
-    K.run(K.start_changelog(totals, name, out_dir, checkpoint_dir))
+    K.run(K.start_changelog(totals, name, ["department"], out_dir, checkpoint_dir))
     K.run(q_bad)
     return K.current(spark, name, ["department"], ["n", "total"], "department string, n bigint, total bigint", out_dir)
 
@@ -83,7 +85,7 @@ def streaming_item_rating_stats(spark: SparkSession, tables_dir: str, out_dir: s
     stats = _dedup_ratings(spark, tables_dir, max_files_per_trigger).groupBy("movie_id").agg(
         F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n_ratings")
     )
-    K.run(K.start_changelog(stats, name, out_dir, checkpoint_dir))
+    K.run(K.start_changelog(stats, name, ["movie_id"], out_dir, checkpoint_dir))
     cur = K.current(spark, name, ["movie_id"], ["total", "n_ratings"], "movie_id bigint, total double, n_ratings bigint", out_dir)
     return cur.select("movie_id", (F.col("total") / F.col("n_ratings")).alias("avg_rating"), "n_ratings")
 
@@ -102,7 +104,7 @@ def streaming_daily_rating_counts(spark: SparkSession, tables_dir: str, out_dir:
     daily = rows.groupBy(F.to_date("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total"), F.count_if(late).alias("n_late")
     )
-    K.run(K.start_changelog(daily, name, out_dir, checkpoint_dir))
+    K.run(K.start_changelog(daily, name, ["day"], out_dir, checkpoint_dir))
     cur = K.current(spark, name, ["day"], ["n_ratings", "total", "n_late"],
                     "day date, n_ratings bigint, total double, n_late bigint", out_dir)
     return cur.select("day", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("avg_rating"), "n_late")
@@ -123,7 +125,7 @@ def streaming_latest_ratings_upsert(spark: SparkSession, tables_dir: str, out_di
         "user_id", "movie_id",
         F.col("cur.rating").alias("rating"), F.col("cur.rated_at").alias("rated_at"), F.col("cur.ingested_at").alias("ingested_at"),
     )
-    K.run(K.start_changelog(flat, name, out_dir, checkpoint_dir))
+    K.run(K.start_changelog(flat, name, ["user_id", "movie_id"], out_dir, checkpoint_dir))
     return K.current(
         spark, name, ["user_id", "movie_id"], ["rating", "rated_at", "ingested_at"],
         "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, ingested_at timestamp_ntz", out_dir,
@@ -131,7 +133,7 @@ def streaming_latest_ratings_upsert(spark: SparkSession, tables_dir: str, out_di
 
 
 STAGED_SCHEMA = ("line_id bigint, file_name string, line_no bigint, line string, clean string, "
-                 "movie_id bigint, rating double, user_id bigint")
+                 "movie_id bigint, rating double, user_id bigint, status string")
 
 
 def _staged_rating_lines(spark: SparkSession, name: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
@@ -146,7 +148,7 @@ def ratings_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Ingest rating CSV lines as they arrive into the typed ratings table.
 
     Each line is parsed in its micro-batch and appended, with its cleaned text, through the
-    exactly-once file sink.  A line equal to its file's line 1 is a header even when line 1
+    exactly-once file sink, good and bad lines in folders of their own.  A line equal to its file's line 1 is a header even when line 1
     arrives later, so headers are resolved when the table is read: the good lines are the
     parsed lines not matching any file's line 1, and the quarantine is the rest of the
     unparsable lines.
@@ -155,10 +157,11 @@ def ratings_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
     lines = K.table_stream(spark, tables_dir, "rating_lines", max_files_per_trigger)
     clean = lines.select(*LINE_COLUMNS, strip_one_cr("line").alias("clean"))
     movie, rating, user = rating_fields("clean")
-    staged = clean.select("*", movie.alias("movie_id"), rating.alias("rating"), user.alias("user_id"))
-    K.run(K.start_append(staged, name, out_dir, checkpoint_dir))
+    staged = clean.select("*", movie.alias("movie_id"), rating.alias("rating"), user.alias("user_id"),
+                          F.when(movie.isNull(), BAD).otherwise(GOOD).alias("status"))
+    K.run(K.start_append(staged, name, out_dir, checkpoint_dir, partition_by=["status"]))
     body, _ = _staged_rating_lines(spark, name, out_dir)
-    return body.where(F.col("movie_id").isNotNull()).select(
+    return body.where(F.col("status") == GOOD).select(
         "line_id", "file_name", "line_no", "movie_id", "rating", "user_id"
     )
 
@@ -166,4 +169,4 @@ def ratings_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
 def ratings_stream_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bad lines of the rating stream so far, with file name, line number and text."""
     body, _ = _staged_rating_lines(spark, K.stream_name("ratings_ingest", tables_dir), out_dir)
-    return body.where(F.col("movie_id").isNull()).select("line_id", "file_name", "line_no", "line")
+    return body.where(F.col("status") == BAD).select("line_id", "file_name", "line_no", "line")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,11 @@ from reelstats.sources.tables import table_path
 
 # Version of the streams' state and output layout; a change of layout gets fresh folders
 # instead of resuming from a checkpoint whose state no longer fits.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
+
+# After so many batches the log is merged into one row for each key, so a reader never
+# has to merge more batches than these.
+BATCHES_PER_SNAPSHOT = 50
 
 # How reading fails while no batch has been written.
 NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -58,14 +63,44 @@ def stream_checkpoint_path(spark: SparkSession, name: str, out_dir: str | None =
     return join_path(out_dir or output_root(spark), "streams", name, "_checkpoint")
 
 
-def start_changelog(updates: DataFrame, name: str, out_dir: str | None = None, checkpoint_dir: str | None = None,
-                    available_now: bool = True) -> StreamingQuery:
-    """Run an update-mode streaming aggregate, appending each batch's changed rows with its id."""
+def _read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_YET:
+            raise
+        return None
+
+
+def _merged(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """The latest row of every key: the newest snapshot merged with the batches after it."""
+    log, snapshots = _read_if_any(spark, path), _read_if_any(spark, f"{path}-snapshots")
+    if log is None:
+        return None
+    if snapshots is not None:
+        newest = snapshots.orderBy(F.desc("batch_id")).first()
+        log = log.where(F.col("batch_id") > newest.batch_id).unionByName(spark.read.parquet(newest.path))
+    values = [c for c in log.columns if c not in keys]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*keys, "_v.*")
+
+
+def start_changelog(updates: DataFrame, name: str, keys: list[str], out_dir: str | None = None,
+                    checkpoint_dir: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Run an update-mode streaming aggregate, appending each batch's changed rows with its id.
+
+    Now and then the log is merged by ``keys`` into a snapshot.  A snapshot counts once it is
+    listed, which happens after all of it is written.
+    """
     spark = updates.sparkSession
     path = changelog_path(spark, name, out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            snapshot = f"{path}-{batch_id}-{uuid.uuid4().hex}"
+            _merged(spark, path, keys).write.parquet(snapshot)
+            listed = spark.createDataFrame([(batch_id, snapshot)], "batch_id bigint, path string")
+            listed.write.mode("append").parquet(f"{path}-snapshots")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -78,7 +113,7 @@ def start_changelog(updates: DataFrame, name: str, out_dir: str | None = None, c
 
 
 def start_append(rows: DataFrame, name: str, out_dir: str | None = None, checkpoint_dir: str | None = None,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, partition_by: list[str] | None = None) -> StreamingQuery:
     """Append rows to a Parquet table with Spark's exactly-once file sink."""
     spark = rows.sparkSession
     path = join_path(out_dir or output_root(spark), "streams", name, "rows")
@@ -87,6 +122,7 @@ def start_append(rows: DataFrame, name: str, out_dir: str | None = None, checkpo
         .option("path", path)
         .option("checkpointLocation", stream_checkpoint_path(spark, name, out_dir, checkpoint_dir))
         .queryName(name)
+        .partitionBy(*(partition_by or []))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -108,15 +144,8 @@ def current(spark: SparkSession, name: str, keys: list[str], values: list[str],
 
     Rows of a replayed batch are identical, so any of them may be taken.
     """
-    path = changelog_path(spark, name, out_dir)
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in NOTHING_YET:
-            raise
-        return spark.createDataFrame([], schema)
-    latest = F.max_by(F.struct(*values), "batch_id")
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    merged = _merged(spark, changelog_path(spark, name, out_dir), keys)
+    return spark.createDataFrame([], schema) if merged is None else merged.select(*keys, *values)
 
 
 def run(query: StreamingQuery) -> None:

@@ -69,6 +69,15 @@ def test_restart_over_many_batches(spark, odd_dir, tmp_path):
     assert_same(again, expected)
 
 
+def test_snapshots_keep_the_current_ratings(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(J.K, "BATCHES_PER_SNAPSHOT", 2)
+    src = _split_table(spark, odd_dir, "movie_ratings", 5, "user_id")
+    got = J.streaming_latest_ratings_upsert(spark, src, out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
+    assert_same(got, duckdb_result(odd_dir, rating_stats.CURRENT_RATINGS_SQL))
+    listed = spark.read.parquet(str(tmp_path / "out" / "streams" / "*" / "changelog-snapshots"))
+    assert sorted(r.batch_id for r in listed.collect()) == [1, 3]
+
+
 def test_late_header_still_dropped(spark, tmp_path):
     # Made-up upload lines: the file's line 1 (its header) arrives in the last file.
     src = str(tmp_path / "tables")
