@@ -3,16 +3,16 @@
 A sample of the vectors is halved again and again, which gives centroids of regions with equally
 many vectors.  Every vector is posted to its nearest centroid, and one near a boundary also to the
 other centroids about as close.  A query searches only the lists whose centroids are not much
-farther than the nearest.  The centroids are found by walking a graph of near neighbours that each
-worker holds in memory.
+farther than the nearest.  Neighbours scatter over more lists as a table grows, so the number of lists
+searched grows with the square root of their number.
 
 Distances are Euclidean, computed in double precision from the original vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,49 +23,21 @@ from reelstats.session import checkpoint_root
 
 #: A list with more vectors is divided into blocks that are searched apart.
 BLOCK_VECTORS = 20_000
+#: So many vectors at a time are compared with all centroids.
+SLICE_VECTORS = 250
 
 
-@dataclass(frozen=True)
-class CentroidGraph:
-    """Centroids and, for each, its near neighbours; the next centroid is always one, so all can be reached."""
-
-    centroids: np.ndarray
-    neighbours: np.ndarray
-
-    def nearest(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """About the ``width`` nearest centroids of each vector and their distances, nearest first.
-
-        All vectors walk the graph together: each expands its nearest centroid not yet expanded, until it has
-        none among its ``width`` best.
-        """
-        n, k = len(vectors), len(self.centroids)
-        width = min(width, k)
-        entries = np.unique(np.linspace(0, k - 1, min(k, max(width, 16))).astype(int))
-        best = np.tile(entries, (n, 1))
-        far = self._distances(vectors, best)
-        seen, done = np.zeros((n, k), bool), np.zeros((n, k), bool)
-        seen[:, entries] = True
-        active = np.arange(n)
-        while True:
-            order = np.argsort(far, axis=1, kind="stable")[:, :width]
-            best, far = np.take_along_axis(best, order, 1), np.take_along_axis(far, order, 1)
-            open_ = ~done[active[:, None], best[active]] & np.isfinite(far[active])
-            active, open_ = active[open_.any(1)], open_[open_.any(1)]
-            if not len(active):
-                return best, far
-            at = best[active, open_.argmax(1)]
-            done[active, at] = True
-            found = self.neighbours[at]
-            gap = np.where(seen[active[:, None], found], np.inf, self._distances(vectors[active], found))
-            seen[active[:, None], found] = True
-            more = np.full((n, found.shape[1]), np.inf)
-            more[active] = gap
-            added = np.zeros((n, found.shape[1]), int)
-            added[active] = found
-            best, far = np.hstack([best, added]), np.hstack([far, more])
-
-    def _distances(self, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        return np.sqrt(((self.centroids[chosen] - vectors[:, None]) ** 2).sum(2))
+def nearest_centroids(centroids: np.ndarray, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` nearest centroids of each vector and their distances, nearest first."""
+    squares = (centroids**2).sum(1) - 2 * (vectors @ centroids.T) + (vectors**2).sum(1)[:, None]
+    far = np.sqrt(np.maximum(squares, 0))
+    if width >= len(centroids):
+        near = np.argsort(far, axis=1, kind="stable")
+        return near, np.take_along_axis(far, near, 1)
+    near = np.sort(np.argpartition(far, width - 1, axis=1)[:, :width], axis=1)
+    far = np.take_along_axis(far, near, 1)
+    order = np.argsort(far, axis=1, kind="stable")
+    return np.take_along_axis(near, order, 1), np.take_along_axis(far, order, 1)
 
 
 def balanced_centroids(sample: np.ndarray, size: int) -> np.ndarray:
@@ -86,19 +58,6 @@ def balanced_centroids(sample: np.ndarray, size: int) -> np.ndarray:
     return np.array(means)
 
 
-def centroid_graph(centroids: np.ndarray, degree: int = 16) -> CentroidGraph:
-    k = len(centroids)
-    near = np.empty((k, min(degree, k)), int)
-    for i, c in enumerate(centroids):
-        near[i] = np.argsort(((centroids - c) ** 2).sum(1), kind="stable")[: near.shape[1]]
-    own = np.arange(k)[:, None]
-    beside = (own + [1, k - 1]) % k
-    # A neighbour named twice would be found twice, so its second place goes to the centroid itself.
-    known = (near[:, :, None] == beside[:, None]).any(1)
-    known[:, 1] |= beside[:, 0] == beside[:, 1]
-    return CentroidGraph(centroids, np.hstack([near, np.where(known, own, beside)]))
-
-
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, v array<double>`` without null or zero vectors, odd components, and lengths other than the commonest."""
     v = F.col("embedding").cast("array<double>")
@@ -120,6 +79,7 @@ def nearest_vectors(
     boundary: float = 1.10,
     probes: int = 32,
     reach: float = 1.25,
+    spread: float = 4.0,
 ) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries``: ``query_id, rank, vec_id, score``.
 
@@ -128,8 +88,8 @@ def nearest_vectors(
 
     Centroids come from about ``sample_vectors`` vectors chosen by hash, at most ``max_lists`` of them, for lists of about
     ``list_vectors``.  A vector is posted to up to ``copies`` lists within ``boundary`` times the distance of its nearest
-    centroid.  A query searches up to ``probes`` lists within ``reach`` times that distance, and goes on to farther ones
-    while those hold fewer than ``k`` others.
+    centroid.  A query searches lists within ``reach`` times that distance: up to ``probes``, or ``spread`` times the square
+    root of the number of lists if that is more.  It goes on to farther ones while those hold fewer than ``k`` others.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -143,39 +103,40 @@ def nearest_vectors(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     lists = min(max_lists, max(1, total // list_vectors))
     sampled = np.stack(sample.v)
-    graph = spark.sparkContext.broadcast(centroid_graph(balanced_centroids(sampled, -(-len(sampled) // lists))))
-
-    def chosen(width: int, ratio: float | None = None):
-        def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for at in range(0, len(batch), 1000):
-                    rows = batch.iloc[at : at + 1000]
-                    ids, far = graph.value.nearest(np.stack(rows.v), width)
-                    row, place = np.nonzero(np.isfinite(far) if ratio is None else far <= far[:, :1] * ratio)
-                    out = {"vec_id": rows.vec_id.to_numpy()[row], "v": rows.v.to_numpy()[row], "list": ids[row, place], "place": place}
-                    yield pd.DataFrame(out)
-
-        return post
-
-    schema = "vec_id long, v array<double>, list int, place int"
-    posted = sound.mapInPandas(chosen(copies, boundary), schema).checkpoint()
+    centroids = balanced_centroids(sampled, -(-len(sampled) // lists))
+    shared = spark.sparkContext.broadcast(centroids)
+    probes = max(probes, math.ceil(spread * math.sqrt(len(centroids))))
+
+    def slices(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_VECTORS):
+                rows = batch.iloc[at : at + SLICE_VECTORS]
+                yield rows, *nearest_centroids(shared.value, np.stack(rows.v), width)
+
+    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, ids, far in slices(batches, copies):
+            row, place = np.nonzero(far <= far[:, :1] * boundary)
+            yield pd.DataFrame({"vec_id": rows.vec_id.to_numpy()[row], "v": rows.v.to_numpy()[row], "list": ids[row, place], "place": place})
+
+    posted = sound.mapInPandas(post, "vec_id long, v array<double>, list int, place int").checkpoint()
     sizes = posted.groupBy("list").agg(F.count("*").alias("n"), F.sum((F.col("place") == 0).cast("long")).alias("own"))
     sizes = sizes.withColumn("blocks", F.ceil(F.col("n") / BLOCK_VECTORS).cast("int")).checkpoint()
-
-    # Enough of the nearest lists that their own vectors, which no other list counts, are over k.
-    wide = usable_vectors(queries).mapInPandas(chosen(max(probes, 2 * k + 2)), schema)
-    nearest = F.first("far").over(Window.partitionBy("vec_id").orderBy("place"))
-    centres = spark.createDataFrame(
-        [(i, c.tolist()) for i, c in enumerate(graph.value.centroids)], "list int, centre array<double>"
-    )
-    gap = F.sqrt(F.aggregate(F.zip_with("v", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b))
-    before = Window.partitionBy("vec_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    probed = (
-        wide.join(centres, "list").withColumn("far", gap).join(sizes, "list")
-        .withColumns({"limit": nearest * reach, "held": F.coalesce(F.sum("own").over(before), F.lit(0))})
-        .where((F.col("held") <= k) | ((F.col("far") <= F.col("limit")) & (F.col("place") < probes)))
-        .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("vec_id").alias("query_id"), "v")
-    )
+    own, parts = np.zeros(len(centroids), int), np.zeros(len(centroids), int)
+    for r in sizes.collect():
+        own[r.list], parts[r.list] = r.own, r.blocks
+
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, ids, far in slices(batches, len(own)):
+            # Enough of the nearest lists that their own vectors, which no other list counts, are over k.
+            held = np.cumsum(own[ids], axis=1) - own[ids]
+            row, place = np.nonzero((held <= k) | ((far <= far[:, :1] * reach) & (np.arange(len(own)) < probes)))
+            searched = ids[row, place]
+            times = parts[searched]
+            block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            row, searched = np.repeat(row, times), np.repeat(searched, times)
+            yield pd.DataFrame({"list": searched, "block": block, "query_id": rows.vec_id.to_numpy()[row], "v": rows.v.to_numpy()[row]})
+
+    probed = usable_vectors(queries).mapInPandas(probe, "list int, block int, query_id long, v array<double>")
     blocks = posted.join(sizes.select("list", "blocks"), "list").select(
         "list", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"), "vec_id", "v"
     )
@@ -190,8 +151,9 @@ def nearest_vectors(
                 cut = np.partition(far, min(k, len(far)) - 1)[min(k, len(far)) - 1]
                 near = np.flatnonzero((far <= cut) & np.isfinite(far))
                 near = near[np.lexsort((ids[near], far[near]))][:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "score": far[near]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                found.append((np.full(len(near), query), ids[near], far[near]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [[], [], []]
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
     pairs = probed.groupBy("list", "block").cogroup(blocks.groupBy("list", "block")).applyInPandas(
         search, "query_id long, vec_id long, score double"

@@ -103,6 +103,17 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest_vectors(few, few).count() == 6 and vector_search.nearest_vectors(few.limit(0), few).count() == 0
 
 
+def test_neighbours_are_found_among_hundreds_of_lists(spark):
+    v = np.random.default_rng(2).normal(size=(20_000, 64))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id % 200 = 0"), list_vectors=40).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        hits += len(set(np.argsort(-(v @ v[query]))[1:11]) & set(own.vec_id))
+    assert found.query_id.nunique() == 100 and hits >= 0.9 * 1000
+
+
 def test_early_filter_keeps_every_wanted_text(spark):
     texts = spark.range(-5000, 5000).selectExpr("id as doc_id", "'x' as text")
     wanted = spark.range(-300, 300).selectExpr("id * 7 as doc_id")
