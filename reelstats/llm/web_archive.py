@@ -40,7 +40,7 @@ def sha1_base32(data: Column) -> Column:
 def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Writes a record per row of ``pages`` (page_id, url, html) to archive files in the new folder ``path``.
 
-    A null page is an empty payload, and a null address an empty one.  ``page_id`` is unique.
+    A null page is an empty payload, and a null address or id an empty one.  Other values of ``page_id`` are unique.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit(""))
@@ -54,7 +54,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + GAP), F.when(revisit, "").otherwise(payload))
     record = F.concat(
         F.lit(f"{MARK}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", ""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), sha1_base32(payload.cast("binary")),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))).otherwise(""),
@@ -146,7 +146,7 @@ def _parsed(records: DataFrame) -> DataFrame:
     http = F.octet_length(F.substring_index(F.col("block").cast("string"), GAP, 1))
     page = r"<urn:page:(-?\d+)>"
     return records.withColumn("header", header).withColumn("block", block).where("header != ''").select(
-        _field(F.col("header"), "WARC-Record-ID", page).cast("long").alias("page_id"),
+        _field(F.col("header"), "WARC-Record-ID", page).try_cast("long").alias("page_id"),
         _field(F.col("header"), "WARC-Type", r"(\w+)").alias("record_type"),
         _field(F.col("header"), "WARC-Refers-To", page).try_cast("long").alias("refers_to"),
         _field(F.col("header"), "WARC-Payload-Digest", r"sha1:(\w+)").alias("digest"),

@@ -53,3 +53,14 @@ def test_archives_reject_marks_inside_payloads(spark):
         assert found[i].payload_bytes == len(data)
         assert found[i].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert (found[i].record_type, found[i].refers_to) == (("response", None) if original == i else ("revisit", original))
+
+
+def test_pages_without_an_id_are_archived(spark):
+    # Made-up pages: those without an id stand first and in the middle of the only file, and two have equal texts.
+    pages = [(None, "u", "first"), (1, "u", "one"), (None, "u", "one"), (2, "u", "two"), (3, "u", "one"), (None, None, None)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    found = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in web_archive.archive_round_trip(rows).collect()}
+    assert found == {
+        (None, 5, "response", None), (1, 3, "response", None), (None, 3, "response", None),
+        (2, 3, "response", None), (3, 3, "revisit", 1), (None, 0, "response", None),
+    }
