@@ -2,7 +2,8 @@
 
 A text is its shingles of five words, each labelled with how often it occurred before.  A sketch takes the few
 shingles that some hash function ranks lowest and keeps them in text order, so texts share a sketch when they
-hold the same passages in the same order.  Texts that share one are aligned, and are near duplicates if
+hold the same passages in the same order.  Short texts would often miss each other so; theirs are single shingles,
+just as many of the lowest as two near duplicates cannot all differ in.  Texts that share a sketch are aligned, and are near duplicates if
 the shingles that line up are at least 0.8 of all their shingles.
 
 Groups of copies never become all pairs.  Exact copies are one text from the start.  The texts that share a sketch
@@ -31,6 +32,8 @@ SIMILARITY = 0.8
 #: With these, two texts of similarity 0.8 share a sketch with a chance of 0.999, those of 0.3 with one of 0.02.
 SKETCHES = 24
 SKETCH_SHINGLES = 6
+#: Near duplicates always share a sketch if one of them has at most so many shingles.
+SHORT_SHINGLES = 60
 
 #: A signature has a bit for the lowest shingle of each of so many hash functions.  Two texts of similarity 0.8
 #: differ in a tenth of the bits; more than ``MOST_UNLIKE`` is beyond three standard deviations of that.
@@ -102,17 +105,28 @@ def sketch_texts(texts: pa.Array) -> list:
         ordered = mixed(shingles[low] + _place(owner[low]).astype(np.uint64) * factor)
         sketches[:, s] = mixed(_sums(ordered, owner[low], n) ^ factor)
 
+    # Of n shingles a near duplicate lacks at most n * (1 - SIMILARITY), so both have one of their lowest in common.
+    short = (counts > 0) & (counts * SIMILARITY <= SHORT_SHINGLES)
+    lowest = np.flatnonzero(short[owner])
+    lowest = lowest[np.lexsort((shingles[lowest], owner[lowest]))]
+    lowest = lowest[_place(owner[lowest]) <= counts[owner[lowest]] * (1 - SIMILARITY) + 1e-9]
+    long = np.flatnonzero(counts > SHORT_SHINGLES)
+    sketch_owner = np.concatenate([owner[lowest], np.repeat(long, SKETCHES)])
+    values = np.concatenate([mixed(shingles[lowest]), sketches[long].ravel()])[np.argsort(sketch_owner, kind="stable")]
+    ends = np.cumsum(np.bincount(sketch_owner, minlength=n))
+
     place = _place(word_owner).astype(np.uint64)
     keys = np.stack([_sums(mixed(words + place * np.uint64(f)), word_owner, n) for f in (BASE, BASE ^ 0xFFFF0)], axis=1)
     data, bounds = text_bytes(texts)
     wordless = np.flatnonzero(counts == 0)
     keys[wordless, 0], keys[wordless, 1] = span_hashes(data, bounds[wordless], bounds[wordless + 1]), 0
 
-    def lists(rows: np.ndarray, absent: np.ndarray) -> pa.Array:
-        offsets = pa.array(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), mask=np.append(absent, False))
-        return pa.ListArray.from_arrays(offsets, rows.ravel().view(np.int64))
+    def lists(values: np.ndarray, ends: np.ndarray, absent: np.ndarray) -> pa.Array:
+        offsets = pa.array(np.append(0, ends).astype(np.int32), mask=np.append(absent, False))
+        return pa.ListArray.from_arrays(offsets, values.view(np.int64))
 
-    return [lists(keys, texts.is_null().to_numpy(zero_copy_only=False)), counts, lists(sketches, counts == 0)]
+    absent = texts.is_null().to_numpy(zero_copy_only=False)
+    return [lists(keys.ravel(), 2 * np.arange(1, n + 1), absent), counts, lists(values, ends, counts == 0)]
 
 
 def signatures(texts: pa.Array) -> list:
@@ -150,7 +164,7 @@ def alignment(left: pa.Array, right: pa.Array) -> np.ndarray:
     order = np.argsort(at_a)
     at_a, at_b = at_a[order], at_b[order]
     owner, i, j = owner_a[at_a], _place(owner_a)[at_a], _place(owner_b)[at_b]
-    near = np.abs(i - j) <= (1 - SIMILARITY) / (1 + SIMILARITY) * sizes[owner]
+    near = np.abs(i - j) <= (1 - SIMILARITY) / (1 + SIMILARITY) * sizes[owner] + 1e-9
     owner, j = owner[near], j[near]
     aligned = np.bincount(owner, minlength=n)
     crossed = np.unique(owner[1:][(owner[1:] == owner[:-1]) & (j[1:] < j[:-1])])

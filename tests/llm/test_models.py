@@ -71,6 +71,20 @@ def test_near_duplicates_match_brute_force(spark, tables):
     assert all(found[d] == d for d, t in texts.items() if t is None)
 
 
+def test_short_near_duplicates_match_brute_force(spark):
+    # Made-up texts of 8 to 25 words, each with a copy that has a word more at one end.
+    pick = np.random.default_rng(4)
+    texts = []
+    for i in range(1800):
+        words = [f"w{x}" for x in pick.integers(0, 10**6, 8 + i % 18)]
+        texts += [words, [*words, "more"] if i % 2 else ["more", *words]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = dict(map(tuple, near_duplicates.duplicate_classes(docs).collect()))
+    for i in range(0, len(texts), 2):
+        a, b = ({tuple(t[j : j + 5]) for j in range(len(t) - 4)} for t in texts[i : i + 2])
+        assert found[i] == i and found[i + 1] == (i if len(a & b) >= 0.8 * len(a | b) else i + 1)
+
+
 def test_odd_texts_and_large_groups(spark):
     # Made-up texts: two nulls, equal texts without words, short ones, and variants of one text.
     base = [f"w{i}" for i in range(200)]
