@@ -39,9 +39,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    classes = near_duplicates.duplicate_classes(docs.select("doc_id", "text"))
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near duplicates: the one with the smallest id, if any has one.
+
+    Ids may repeat or be null, so groups are found by a key of each row, stored as it must not change between reads.
+    """
+    path = scratch_path(spark, "keyed-documents")
+    _aside(docs).withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    classes = near_duplicates.duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("key"), "class_id").checkpoint()
+    ids = keyed.select("key", F.col("row.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    kept = classes.join(ids, "key").groupBy("class_id").agg(first.alias("first")).select("first.key")
+    return _restored(keyed.join(classes.join(kept, "key", "left_anti").select("key"), "key", "left_anti"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
