@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from reelstats.llm import (
     byte_bpe,
+    clustering,
     language,
     near_duplicates,
     packing,
     quality,
     repetition,
     token_totals,
+    vector_codes,
     vector_search,
     web_archive,
 )
@@ -82,3 +84,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding compressed to four bytes, with the squared error of its code."""
+    return vector_codes.encode_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, among 40."""
+    return clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
