@@ -13,6 +13,7 @@ from reelstats.llm import (
     packing,
     quality,
     repetition,
+    shared_passages,
     token_totals,
     vector_codes,
     vector_search,
@@ -94,3 +95,9 @@ def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cluster of every embedding of 64 components, among 40."""
     return clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand earlier in the corpus, and a digest of what is left."""
+    left = shared_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
