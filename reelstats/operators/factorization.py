@@ -8,8 +8,11 @@ Factors, predictions and recommendations are decoded back to the original ids.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,21 +162,52 @@ def recommend_all_movies(model: RatingsModel, k: int = 10) -> DataFrame:
 
 
 def recommend_for_users(model: RatingsModel, wanted: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
-    """Top-n movies for chosen users, n given per user.
+    """Top-n movies for chosen users, n given per user; see ``best_lists`` for ``exclude``.
 
     ``wanted`` has ``user_id, n``, one row for each user; users unknown to the model get no list.
+    """
+    users = model.user_factors().join(wanted.where("n > 0").select("user_id", "n"), "user_id")
+    return best_lists(users, model.movie_factors(), exclude)
+
+
+def best_lists(users: DataFrame, movies: DataFrame, exclude: DataFrame | None = None, kind: str = "float") -> DataFrame:
+    """``user_id, pos, movie_id, score``: the ``n`` best of ``movies`` (movie_id, features) for each of ``users`` (user_id, n, features).
+
     With ``exclude`` (``user_id, movie_id`` pairs to leave out), each user's list is fetched
-    ``n + r`` long, where r is the number of the user's excluded movies among training movies, so
+    ``n + r`` long, where r is the number of the user's excluded movies among ``movies``, so
     at least n candidates remain after the anti join.
     """
-    movies = model.movie_factors().select(F.col("movie_id").alias("candidate"), "features")
-    users = model.user_factors().join(wanted.where("n > 0").select("user_id", "n"), "user_id").withColumnRenamed("user_id", "query")
+    wanted = users.select("user_id", "n")
+    users = users.withColumnRenamed("user_id", "query")
+    movies = movies.select(F.col("movie_id").alias("candidate"), "features")
     if exclude is None:
-        near = best_products(users, movies)
+        near = best_products(users, movies, kind)
     else:
         left_out = exclude.select(F.col("user_id").alias("query"), F.col("movie_id").alias("candidate")).distinct()
         extra = left_out.join(movies, "candidate", "left_semi").groupBy("query").agg(F.count("*").alias("_r"))
         longer = users.join(extra, "query", "left").withColumn("n", F.col("n") + F.coalesce("_r", F.lit(0)))
-        near = best_products(longer, movies).join(left_out, ["query", "candidate"], "left_anti")
-    lists = _best_first(near, "user_id", "movie_id", None)
-    return lists.join(wanted.select("user_id", "n"), "user_id").where("pos <= n").drop("n")
+        near = best_products(longer, movies, kind).join(left_out, ["query", "candidate"], "left_anti")
+    return _best_first(near, "user_id", "movie_id", None).join(wanted, "user_id").where("pos <= n").drop("n")
+
+
+def fold_in_users(ratings: DataFrame, movies: DataFrame, reg_param: float) -> DataFrame:
+    """``user_id, n, features`` of users whom no model was trained on, from their ``ratings`` (user_id, movie_id, rating).
+
+    The ``movies`` (movie_id, features) stay as trained.  A user's features are what one more half-step of training would give:
+    they minimise the squared errors plus ``reg_param`` times ``n``, the number of ratings of known movies, times their squared length.
+    Spark adds up each user's equations, which are as many as there are features, and numpy solves them.
+    """
+    head = movies.select(F.size("features")).first()
+    rank = head[0] if head else 0
+    f = [F.col("features")[i].cast("double") for i in range(rank)]
+    sums = [F.sum(f[i] * f[j]) for i in range(rank) for j in range(rank)] + [F.sum(f[i] * F.col("rating")) for i in range(rank)]
+    known = ratings.join(movies, "movie_id").groupBy("user_id").agg(F.count("*").alias("n"), F.array(*sums).alias("sums"))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for users in batches:
+            sums = np.stack(users.sums) if len(users) else np.zeros((0, rank * (rank + 1)))
+            left = sums[:, : rank * rank].reshape(-1, rank, rank) + reg_param * users.n.to_numpy()[:, None, None] * np.eye(rank)
+            found = np.linalg.solve(left, sums[:, rank * rank :, None])[:, :, 0]
+            yield pd.DataFrame({"user_id": users.user_id, "n": users.n, "features": list(found)})
+
+    return known.mapInPandas(solve, "user_id long, n long, features array<double>")

@@ -55,7 +55,7 @@ CLEAN_WORD_COUNTS_SQL = f"SELECT word, count(*) AS n FROM {CLEAN_TOKENS_SQL} GRO
 def corpus_term_count_job(spark: SparkSession, tables_dir: str, terms: list[str] | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Occurrences of listed terms as exact raw tokens (case and punctuation kept); written."""
-    t = Wd.term_table(spark, terms or DEFAULT_TERMS)
+    t = Wd.term_table(spark, DEFAULT_TERMS if terms is None else terms)
     return write_table(Wd.raw_term_counts(_lines(spark, tables_dir), t), "corpus_term_counts", out_dir)
 
 
@@ -67,7 +67,7 @@ WHERE word IN (SELECT t FROM (VALUES {_TERMS_VALUES}) v(t)) GROUP BY word"""
 
 def normalized_term_counts(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
     """Occurrences of listed terms ignoring case and punctuation."""
-    t = Wd.term_table(spark, terms or DEFAULT_TERMS)
+    t = Wd.term_table(spark, DEFAULT_TERMS if terms is None else terms)
     return Wd.normalized_term_counts(_lines(spark, tables_dir), t)
 
 
@@ -154,6 +154,41 @@ SELECT work_id, CAST(row_number() OVER (PARTITION BY work_id ORDER BY score DESC
 FROM r WHERE score > 0 QUALIFY pos <= 10"""
 
 
+def corpus_phrases(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The ``k`` two-word phrases of each language that stand together far more often than their words would by chance.
+
+    A phrase that occurs n times scores n times the logarithm of how many times that is what its words' own counts, as first and as second
+    word, suggest.  Works of unknown language form one group.
+    """
+    checkpoint_root(spark)
+    works = read_table(spark, tables_dir, "corpus_works").groupBy("work_id").agg(F.min("language").alias("language"))
+    pairs = F.explode(F.expr("transform(sequence(2, size(words)), i -> struct(words[i - 2] AS word1, words[i - 1] AS word2))"))
+    lines = _lines(spark, tables_dir).select("work_id", Wd.normalized_words("line").alias("words")).where("size(words) > 1")
+    # Summed up per work first, so that the languages are looked up for few rows.
+    per_work = lines.select("work_id", pairs.alias("p")).groupBy("work_id", "p.word1", "p.word2").agg(F.count("*").alias("n"))
+    phrases = per_work.join(works, "work_id", "left").groupBy("language", "word1", "word2").agg(F.sum("n").alias("n")).checkpoint()
+    scored = phrases.alias("p")
+    for name, by in (("n1", ["language", "word1"]), ("n2", ["language", "word2"]), ("total", ["language"])):
+        same = " and ".join(f"p.{c} <=> {name}.{c}" for c in by)
+        scored = scored.join(phrases.groupBy(*by).agg(F.sum("n").alias(name)).alias(name), F.expr(same))
+    n = F.col("p.n")
+    score = F.round(n * F.ln(n * F.col("total.total") / (F.col("n1.n1").cast("double") * F.col("n2.n2"))), 6)
+    scored = scored.select("p.language", "p.word1", "p.word2", "p.n", score.alias("score")).where("score > 0")
+    best = ranked(scored, ["language"], [F.desc("score"), F.asc("word1"), F.asc("word2")], k)
+    return write_table(best.select("language", "pos", "word1", "word2", "n", "score"), "corpus_phrases", out_dir)
+
+
+CORPUS_PHRASES_SQL = f"""
+WITH k AS (SELECT work_id, min(language) AS language FROM corpus_works GROUP BY work_id),
+w AS (SELECT language, {NORMALIZED_WORDS_SQL} AS w FROM corpus_lines LEFT JOIN k USING (work_id)),
+p AS (SELECT language, unnest(w[:-2]) AS word1, unnest(w[2:]) AS word2 FROM w WHERE len(w) > 1),
+c AS (SELECT language, word1, word2, count(*) AS n FROM p GROUP BY ALL),
+s AS (SELECT *, round(n * ln(n * sum(n) OVER (PARTITION BY language) / (sum(n) OVER (PARTITION BY language, word1)
+      * sum(n) OVER (PARTITION BY language, word2))), 6) AS score FROM c)
+SELECT language, CAST(row_number() OVER (PARTITION BY language ORDER BY score DESC, word1, word2) AS INTEGER) AS pos, word1, word2, n, score
+FROM s WHERE score > 0 QUALIFY pos <= 10"""
+
+
 def corpus_vocabulary_size_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact token count and a HyperLogLog++ estimate of the number of distinct words.
 

@@ -6,10 +6,14 @@ with their file name, line number and text instead of failing the job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import stats as S
+from reelstats.operators.words import clean_word_counts, top_and_bottom
+from reelstats.session import checkpoint_root
 from reelstats.sources import read_table, write_table
 from reelstats.sources.lines import (
     BAD,
@@ -51,19 +55,22 @@ def _valid_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------- integers
+def _write_lines(parsed: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Writes good and bad lines in one pass, as the parts ``status=good`` and ``status=bad`` of a table; returns the good ones.
+
+    Only bad lines keep their text.
+    """
+    lines = parsed.withColumn("line", F.when(F.col("status") == BAD, F.col("line")))
+    return write_table(lines, name, out_dir, partition_by=["status"]).where(F.col("status") == GOOD)
+
+
 def integer_lines_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed integer values, one row per valid line with its source position.
 
     Invalid lines (blank, decimals, exponents, underscores, hex, words, non-ASCII digits,
-    values beyond 64 bits) are written to the quarantine table.
+    values beyond 64 bits) are kept aside with their text.
     """
-    parsed = _integers(spark, tables_dir).cache()
-    try:
-        write_table(quarantine(parsed), "integer_lines_quarantine", out_dir)
-        good = parsed.where(F.col("status") == GOOD).select("line_id", "file_name", "line_no", "value")
-        return write_table(good, "integer_lines_parse", out_dir)
-    finally:
-        parsed.unpersist()
+    return _write_lines(_integers(spark, tables_dir), "integer_lines_parse", out_dir).select("line_id", "file_name", "line_no", "value")
 
 
 INTEGER_LINES_PARSE_SQL = f"SELECT line_id, file_name, line_no, value FROM {INTEGER_LINES_SQL} WHERE value IS NOT NULL"
@@ -78,13 +85,10 @@ def parity_counts(values: DataFrame, col: str = "value") -> DataFrame:
 
 def integer_parity_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts even and odd values of the valid integer lines; invalid lines are quarantined."""
-    parsed = _integers(spark, tables_dir).cache()
-    try:
-        write_table(quarantine(parsed), "integer_parity_quarantine", out_dir)
-        counts = parity_counts(parsed.where(F.col("status") == GOOD))
-        return write_table(counts, "integer_parity_job", out_dir)
-    finally:
-        parsed.unpersist()
+    # Parsing twice costs less than keeping all lines.
+    parsed = _integers(spark, tables_dir)
+    write_table(quarantine(parsed), "integer_parity_quarantine", out_dir)
+    return write_table(parity_counts(parsed.where(F.col("status") == GOOD)), "integer_parity_job", out_dir)
 
 
 INTEGER_PARITY_SQL = f"""
@@ -110,13 +114,8 @@ SELECT file_name, count(*) FILTER (WHERE value % 2 = 0) AS n_even, count(*) FILT
 # ------------------------------------------------------------------------- salaries
 def salary_lines_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed (department, salary) rows, one per valid payroll line with its source position."""
-    parsed = _salaries(spark, tables_dir, trim=True).cache()
-    try:
-        write_table(quarantine(parsed), "salary_lines_quarantine", out_dir)
-        good = parsed.where(F.col("status") == GOOD).select("line_id", "file_name", "line_no", "department", "salary")
-        return write_table(good, "salary_lines_parse", out_dir)
-    finally:
-        parsed.unpersist()
+    stored = _write_lines(_salaries(spark, tables_dir, trim=True), "salary_lines_parse", out_dir)
+    return stored.select("line_id", "file_name", "line_no", "department", "salary")
 
 
 SALARY_LINES_PARSE_SQL = f"SELECT * FROM {VALID_SALARIES_SQL}"
@@ -124,16 +123,10 @@ SALARY_LINES_PARSE_SQL = f"SELECT * FROM {VALID_SALARIES_SQL}"
 
 def salary_department_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per department: n, total, mean, exact lower median and sample standard deviation."""
-    parsed = _salaries(spark, tables_dir).cache()
-    try:
-        write_table(quarantine(parsed), "salary_report_quarantine", out_dir)
-        good = parsed.where(F.col("status") == GOOD)
-        report = S.group_report(good, "department", "salary").select(
-            "department", "n", "total", "mean", "median", "std"
-        )
-        return write_table(report, "salary_department_report", out_dir)
-    finally:
-        parsed.unpersist()
+    parsed = _salaries(spark, tables_dir)
+    write_table(quarantine(parsed), "salary_report_quarantine", out_dir)
+    report = S.group_report(parsed.where(F.col("status") == GOOD), "department", "salary")
+    return write_table(report, "salary_department_report", out_dir)
 
 
 SALARY_DEPARTMENT_REPORT_SQL = f"""
@@ -237,15 +230,9 @@ def ratings_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     The table is replaced on every run, so a rerun never adds rows twice.
     """
-    parsed = parse_rating_lines(read_table(spark, tables_dir, "rating_lines")).cache()
-    try:
-        write_table(quarantine(parsed), "ratings_csv_quarantine", out_dir)
-        good = parsed.where(F.col("status") == GOOD).select(
-            "line_id", "file_name", "line_no", "movie_id", "rating", "user_id"
-        )
-        return write_table(good, "ratings_csv_ingest", out_dir)
-    finally:
-        parsed.unpersist()
+    parsed = parse_rating_lines(read_table(spark, tables_dir, "rating_lines")).where(F.col("status") != HEADER)
+    stored = _write_lines(parsed, "ratings_csv_ingest", out_dir)
+    return stored.select("line_id", "file_name", "line_no", "movie_id", "rating", "user_id")
 
 
 _RATING_LINES_SQL = """(SELECT l.*, h.file_name IS NOT NULL AS is_header, string_split(l.clean, ',') AS f
@@ -309,3 +296,48 @@ def rating_files_load(spark: SparkSession, path: str, out_dir: str | None = None
     )
     stored = write_table(parsed, "rating_files", out_dir, partition_by=["status"])
     return stored.where(F.col("status") == GOOD).select("file_name", "movie_id", "rating", "user_id")
+
+
+def text_files_report(spark: SparkSession, integers_path: str, salaries_path: str, corpus_path: str, k: int = 10,
+                      out_dir: str | None = None) -> DataFrame:
+    """One report on three folders of text files: parity counts, salary statistics per department, most and least frequent words.
+
+    Integer files hold a whole number per line, salary files a department, a space and a whole salary.  Lines that do not
+    are written to the tables ``integer_file_quarantine`` and ``salary_file_quarantine`` with their file.
+    """
+    checkpoint_root(spark)
+    numbers = parse_integer_lines(read_text_lines(spark, integers_path))
+    salaries = parse_salary_lines(read_text_lines(spark, salaries_path), trim=True)
+    for parsed, name in ((numbers, "integer_file_quarantine"), (salaries, "salary_file_quarantine")):
+        write_table(quarantine(parsed), name, out_dir)
+    parity = parity_counts(numbers.where(F.col("status") == GOOD)).withColumnRenamed("parity", "name")
+    pay = S.group_report(salaries.where(F.col("status") == GOOD), "department", "salary").withColumnRenamed("department", "name")
+    words = top_and_bottom(clean_word_counts(read_text_lines(spark, corpus_path)).checkpoint(), k)
+    parts = [
+        parity.withColumn("report", F.lit("integers")),
+        pay.withColumn("report", F.lit("salaries")),
+        words.select(F.concat("list", F.lit("_words")).alias("report"), F.col("word").alias("name"), "n"),
+    ]
+    report = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return write_table(report.select("report", "name", "n", "total", "mean", "median", "std"), "text_files_report", out_dir)
+
+
+def department_salary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the salaries of every two departments lie, and how often one pays more than the other."""
+    valid = _salaries(spark, tables_dir, trim=True).where(F.col("status") == GOOD)
+    gaps = S.distribution_gaps(valid, "department", "salary")
+    return gaps.select(
+        "department_a", "department_b", "n_a", "n_b", "median_gap", "share_a_higher", "max_distance"
+    )
+
+
+DEPARTMENT_SALARY_GAPS_SQL = f"""
+WITH c AS (SELECT department AS d, salary AS s, count(*) AS c FROM {VALID_SALARIES_SQL} GROUP BY ALL),
+g AS (SELECT d, sum(c)::BIGINT AS n FROM c GROUP BY d),
+m AS (SELECT department AS d, quantile_disc(salary, 0.5) AS m FROM {VALID_SALARIES_SQL} GROUP BY ALL),
+f AS (SELECT g.d, v.s, coalesce(c.c, 0) AS c, sum(coalesce(c.c, 0)) OVER (PARTITION BY g.d ORDER BY v.s) AS upto, g.n
+      FROM g CROSS JOIN (SELECT DISTINCT s FROM c) v LEFT JOIN c ON c.d = g.d AND c.s = v.s)
+SELECT a.d AS department_a, b.d AS department_b, a.n AS n_a, b.n AS n_b,
+       any_value(ma.m) - any_value(mb.m) AS median_gap,
+       sum(a.c * (b.upto - b.c / 2)) / a.n / b.n AS share_a_higher, max(abs(a.upto / a.n - b.upto / b.n)) AS max_distance
+FROM f a JOIN f b ON a.s = b.s AND a.d < b.d JOIN m ma ON ma.d = a.d JOIN m mb ON mb.d = b.d GROUP BY a.d, b.d, a.n, b.n"""

@@ -15,7 +15,9 @@ from reelstats.operators.common import ranked, top_k
 from reelstats.operators.products import best_products
 from reelstats.operators.ratings import item_rating_stats, valid_ratings
 from reelstats.plans.model import fitted
-from reelstats.sources import read_table, write_table
+from reelstats.session import checkpoint_root
+from reelstats.sources import read_table, read_written, table_version, write_table
+from reelstats.sources.sinks import latest_version
 from reelstats.sources.text_files import keys_to_table
 
 
@@ -41,8 +43,8 @@ def selected_user_report(spark: SparkSession, tables_dir: str, users: Iterable[i
     return write_table(advised.join(loved, ["user_id", "pos"], "full"), "selected_user_report", out_dir)
 
 
-def _best_rated_unseen(ratings: DataFrame, wanted: DataFrame, seen: DataFrame) -> DataFrame:
-    """``user_id, pos, movie_id, score``: the ``n`` best-rated movies new to each user of ``wanted`` (user_id, n).
+def best_unseen(ranking: DataFrame, wanted: DataFrame, seen: DataFrame) -> DataFrame:
+    """``user_id, pos, movie_id, score``: the ``n`` first movies of ``ranking`` (movie_id, score) new to each user of ``wanted`` (user_id, n).
 
     A user who has seen r movies finds n new ones among the n + r best, so each list is that much of
     one common ranking, minus the seen.  A null user has seen nothing.
@@ -50,8 +52,7 @@ def _best_rated_unseen(ratings: DataFrame, wanted: DataFrame, seen: DataFrame) -
     n_seen = seen.groupBy("user_id").agg(F.count("*").alias("_r"))
     lists = wanted.join(n_seen, "user_id", "left").withColumn("_fetch", F.col("n") + F.coalesce("_r", F.lit(0))).checkpoint()
     longest = lists.agg(F.max("_fetch")).first()[0] or 0
-    means = item_rating_stats(valid_ratings(ratings)).select("movie_id", F.col("avg_rating").alias("score"))
-    best = top_k(means, [F.desc("score"), F.asc("movie_id")], int(longest), "_place")
+    best = top_k(ranking, [F.desc("score"), F.asc("movie_id")], int(longest), "_place")
     places = lists.where("_fetch > 0").select("user_id", "n", F.explode(F.expr("sequence(1, int(_fetch))")).alias("_place"))
     new = places.join(best, "_place").join(seen, ["user_id", "movie_id"], "left_anti")
     return ranked(new, ["user_id"], ["_place"], None).where("pos <= n").select("user_id", "pos", "movie_id", "score")
@@ -74,8 +75,9 @@ def recommendation_delivery_job(spark: SparkSession, tables_dir: str, default_n:
     seen = ratings.select("user_id", "movie_id").join(wanted, "user_id", "left_semi").distinct().checkpoint()
     from_model = Fz.recommend_for_users(f.model, wanted.where("known").select("user_id", "n"), exclude=seen)
     others = wanted.where("known is null").select("user_id", "n")
+    best_rated = item_rating_stats(valid_ratings(ratings)).select("movie_id", F.col("avg_rating").alias("score"))
     lists = from_model.withColumns({"score": F.col("score").cast("double"), "source": F.lit("model")}).unionByName(
-        _best_rated_unseen(ratings, others, seen).withColumn("source", F.lit("top_rated"))
+        best_unseen(best_rated, others, seen).withColumn("source", F.lit("top_rated"))
     )
     titles = read_table(spark, tables_dir, "movies").groupBy("movie_id").agg(F.min("title").alias("title"))
     answers = requests.alias("r").join(lists.alias("l"), F.expr("r.user_id <=> l.user_id and l.pos <= r.n"))
@@ -103,3 +105,33 @@ def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: s
     out = lists.select(F.col("query").alias("movie_id"), "pos", F.col("candidate").alias("similar_movie_id"),
                        F.col("score").cast("double").alias("similarity"))
     return write_table(out, "similar_movies", out_dir)
+
+
+def new_user_recommendations(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str | None = None, blocks: int = 10) -> DataFrame:
+    """The ``k`` best unrated movies for users whose first rating is of the latest year, from a model of all years before.
+
+    Nothing is trained for them: the saved movie factors stay, and each user's own follow from the user's ratings.  The model is kept
+    as the table ``earlier_years_factors`` and trained again only once the ratings have changed.
+    """
+    checkpoint_root(spark)
+    ratings = read_table(spark, tables_dir, "movie_ratings").where("rating is not null and rated_at is not null")
+    ratings = ratings.select("user_id", "movie_id", "rating", F.year("rated_at").alias("year"))
+    last = ratings.agg(F.max("year")).first()[0]
+    setting = Fz.AlsSetting()
+    trained_on = str((table_version(spark, tables_dir, "movie_ratings"), setting, blocks))
+    name = "earlier_years_factors"
+    saved = read_written(spark, name, out_dir) if latest_version(spark, name, out_dir) else None
+    if saved is None or saved.where(F.col("trained_on") == trained_on).isEmpty():
+        earlier = ratings.where(F.col("year") < F.lit(last)).drop("year").distinct()
+        if earlier.isEmpty():
+            return spark.createDataFrame([], "user_id long, pos int, movie_id long, score double, n_known long")
+        enc = Fz.encode_ratings(earlier.checkpoint())
+        factors = Fz.fit(enc, setting, blocks=blocks).movie_factors().select("movie_id", "features")
+        saved = write_table(factors.withColumn("trained_on", F.lit(trained_on)), name, out_dir)
+    movies = saved.select("movie_id", "features")
+    joined = ratings.groupBy("user_id").agg(F.min("year").alias("first")).where(F.col("first") == last)
+    theirs = ratings.join(joined, "user_id", "left_semi").select("user_id", "movie_id", "rating").distinct().checkpoint()
+    users = Fz.fold_in_users(theirs, movies, setting.reg_param).checkpoint()
+    lists = Fz.best_lists(users.select("user_id", F.lit(k).alias("n"), "features"), movies, theirs, "double")
+    known = users.select("user_id", F.col("n").alias("n_known"))
+    return lists.join(known, "user_id").select("user_id", "pos", "movie_id", "score", "n_known")

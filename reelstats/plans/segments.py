@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.ratings import user_rating_stats, valid_ratings
+from reelstats.session import checkpoint_root
 from reelstats.sources import read_table, write_table
 
 
@@ -18,6 +19,7 @@ def audience_segments(spark: SparkSession, tables_dir: str, k: int = 4, out_dir:
     they share a segment and the clustering works on few rows.  Each segment's size and mean figures are
     written as the table ``audience_profile``.
     """
+    checkpoint_root(spark)
     users = user_rating_stats(valid_ratings(read_table(spark, tables_dir, "movie_ratings"))).checkpoint()
     traits = {"activity": F.log("n_ratings"), "level": F.col("avg_rating")}
     scale = users.agg(*(f(v).alias(f"{name}_{f.__name__}") for name, v in traits.items() for f in (F.avg, F.stddev_pop))).first()
@@ -31,7 +33,7 @@ def audience_segments(spark: SparkSession, tables_dir: str, k: int = 4, out_dir:
         return write_table(users.withColumn("segment", F.lit(0)), "audience_segments", out_dir)
     points = points.withColumn("features", array_to_vector(F.array(scaled("activity"), scaled("level")))).checkpoint()
     most = min(k, points.select("features").distinct().limit(k).count())
-    # A start can leave a segment empty; another one is tried then.
+    # A start can leave a segment empty; another one is tried then, and after the last an empty segment is accepted.
     for seed in range(1, 21):
         model = KMeans(k=k, seed=seed, maxIter=200, tol=1e-6, weightCol="n_users", predictionCol="segment").fit(points)
         placed = model.transform(points).select("n_ratings", "avg_rating", "n_users", "segment").checkpoint()

@@ -15,8 +15,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def table_version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
     """Changes whenever the table's files do: where they are, and a digest of their names, sizes and times."""
     path = table_path(full_path(tables_dir), name)
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = spark.read.parquet(path).select(file.alias("file")).distinct()
+    # One row per file; contents are not read.
+    files = spark.read.format("binaryFile").load(path).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
     return (path, files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
 
 

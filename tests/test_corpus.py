@@ -18,6 +18,7 @@ CASES = [
     (P.word_counts_by_work, P.WORD_COUNTS_BY_WORK_SQL),
     (P.top_words_by_work, P.TOP_WORDS_BY_WORK_SQL),
     (P.work_keywords, P.WORK_KEYWORDS_SQL),
+    (P.corpus_phrases, P.CORPUS_PHRASES_SQL),
     (P.top_words_approx, P.TOP_WORDS_APPROX_SQL),
 ]
 

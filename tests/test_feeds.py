@@ -21,6 +21,7 @@ CASES = [
     (P.ratings_csv_ingest, P.RATINGS_CSV_INGEST_SQL),
     (P.raw_line_validation_report, P.RAW_LINE_VALIDATION_REPORT_SQL),
     (P.salary_trend_by_file, P.SALARY_TREND_BY_FILE_SQL),
+    (P.department_salary_gaps, P.DEPARTMENT_SALARY_GAPS_SQL),
 ]
 
 
