@@ -40,19 +40,23 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     ``message``, ``edit`` and ``regenerate`` replace what the turn said before, ``delta`` adds to
     it.  ``regenerate`` also removes what was said in later turns up to then.  The role is the latest
-    one given; a null text or role is empty.  Events with equal ``seq`` are taken by kind and text.
+    one given; a null text or role is empty.  An event that arrives again changes nothing.  If different events of a turn have the same ``seq``,
+    the last text that replaces, by code points, counts before the ones that add to it.
     """
     again = F.when(F.col("kind") == "regenerate", F.col("seq"))
     earlier_turns = Window.partitionBy("conv_id").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     same_turn = Window.partitionBy("conv_id", "turn")
     live = events.withColumn("cut", F.max(again).over(earlier_turns)).where("cut is null or seq > cut")
     live = live.withColumn("start", F.max(F.when(F.col("kind") != "delta", F.col("seq"))).over(same_turn))
-    parts = F.sort_array(F.collect_list(F.struct("seq", F.col("kind") == "delta", F.coalesce("text", F.lit("")).alias("text"))))
+    parts = F.sort_array(F.collect_set(F.struct("seq", (F.col("kind") == "delta").alias("adds"), F.coalesce("text", F.lit("")).alias("text"))))
+    # Replacing texts come first, and all but the last of them are void.
+    replacing = F.size(F.filter("parts", lambda p: ~p.adds))
+    kept = F.slice("parts", F.greatest(replacing, F.lit(1)), F.size("parts"))
     return (
         live.where("start is null or seq >= start")
         .groupBy("conv_id", "turn")
-        .agg(F.coalesce(F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))), F.lit("")).alias("role"), parts.alias("parts"))
-        .select("conv_id", "turn", "role", F.array_join(F.col("parts.text"), "").alias("text"))
+        .agg(F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role"))).alias("latest"), parts.alias("parts"))
+        .select("conv_id", "turn", F.coalesce("latest.role", F.lit("")).alias("role"), F.array_join(kept.getField("text"), "").alias("text"))
     )
 
 

@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,21 +24,26 @@ from reelstats.llm.texts import append_columns, text_bytes
 from reelstats.operators.common import ranked
 
 UNKNOWN = "und"
+#: Bits for each byte beyond which a text fits none of the languages: text in a learned one takes 2 to 3, letters at random 4.5 or more.
+MOST_BITS = 3.8
+#: Bits that any text may take besides, as a short one ends amid a phrase.
+SPARE_BITS = 32
 #: Parsing starts anew after so many bytes, which costs each language one phrase at most.
 SEGMENT_BYTES = 1024
 
 FIELDS = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("bits", T.DoubleType())]
 
 
-def learn_languages(docs: DataFrame, documents: int = 300, excerpt: int = 200) -> tuple[tuple[str, str], ...]:
+def learn_languages(docs: DataFrame, documents: int = 200, excerpt: int = 150) -> tuple[tuple[str, str], ...]:
     """Reference text for each value of ``lang``, from at most ``documents`` of its texts.
 
-    The texts are chosen by a hash of ``doc_id`` and give their first ``excerpt`` characters, so the
-    driver and the workers hold at most ``documents * excerpt`` characters per language.  Rows without
-    a language, or whose text has no letter, are left out.
+    The texts are chosen by a hash of ``doc_id`` and give ``excerpt`` characters each, from a place that another hash chooses anywhere
+    in them, so no notice at their head stands for the language.  The driver and the workers hold at most ``documents * excerpt``
+    characters per language.  Rows without a language, or whose text has no letter, are left out.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    parts = usable.select("lang", "doc_id", F.substring("text", 1, excerpt).alias("part"))
+    place = F.pmod(F.xxhash64("doc_id", "lang"), F.greatest(F.length("text") - excerpt + 1, F.lit(1))).cast("int") + 1
+    parts = usable.select("lang", "doc_id", F.substring("text", place, F.lit(excerpt)).alias("part"))
     chosen = ranked(parts, ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], documents)
     texts = chosen.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_set("part")), " ").alias("text"))
     return tuple(sorted((r.lang, r.text) for r in texts.collect()))
@@ -159,3 +164,8 @@ def predict_languages(docs: DataFrame, references: tuple[tuple[str, str], ...],
         ]
 
     return append_columns(docs, "text", FIELDS, compute, keep)
+
+
+def fits_language() -> Column:
+    """Whether the text of a row of ``predict_languages`` is in one of the learned languages, rather than merely closest to it."""
+    return F.col("bits").isNotNull() & ((F.col("bits") - MOST_BITS) * F.octet_length("text") <= SPARE_BITS)

@@ -2,9 +2,10 @@
 
 A text is its shingles of five words, each labelled with how often it occurred before.  A sketch takes the few
 shingles that some hash function ranks lowest and keeps them in text order, so texts share a sketch when they
-hold the same passages in the same order.  Short texts would often miss each other so; theirs are single shingles,
-just as many of the lowest as two near duplicates cannot all differ in.  Texts that share a sketch are aligned, and are near duplicates if
-the shingles that line up are at least 0.8 of all their shingles.
+hold the same passages in the same order.  Very short texts would often miss each other so; theirs are single shingles,
+just as many of the lowest as two near duplicates cannot all differ in.  Texts that share a sketch are aligned word by word, and are
+near duplicates if 0.8 of the longer one's words line up.  One changed word spoils five shingles, so sketches are made to meet at
+far fewer common shingles than that.
 
 Groups of copies never become all pairs.  Exact copies are one text from the start.  The texts that share a sketch
 are compared with the most typical of them, which settles most.  The others are compared with the rest of their
@@ -29,16 +30,17 @@ from reelstats.session import checkpoint_root, scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: With these, two texts of similarity 0.8 share a sketch with a chance of 0.999, those of 0.3 with one of 0.02.
-SKETCHES = 24
-SKETCH_SHINGLES = 6
-#: Near duplicates always share a sketch if one of them has at most so many shingles.
-SHORT_SHINGLES = 60
-
-#: A signature has a bit for the lowest shingle of each of so many hash functions.  Two texts of similarity 0.8
-#: differ in a tenth of the bits; more than ``MOST_UNLIKE`` is beyond three standard deviations of that.
+#: With these, two texts with 0.6 of all their shingles in common share a sketch with a chance of 0.999, with 0.45 one of 0.95, with 0.1 one of 0.03.
+SKETCHES = 32
+SKETCH_SHINGLES = 3
+#: Near duplicates that share ``SHORT_COMMON`` of their shingles always meet if one of them has at most so many.
+SHORT_SHINGLES = 16
+SHORT_COMMON = 0.45
+
+#: A signature has a bit for the lowest shingle of each of so many hash functions.  Unrelated texts differ in half of the bits, those with
+#: a third of their shingles in common in a third; more than ``MOST_UNLIKE`` is beyond three standard deviations of that.
 SIGNATURE_BITS = 1024
-MOST_UNLIKE = 133
+MOST_UNLIKE = 390
 
 #: The table of bits by which most documents without a match are left out early has at most 2**(FILTER_BITS - 6) rows.
 FILTER_BITS = 24
@@ -105,11 +107,11 @@ def sketch_texts(texts: pa.Array) -> list:
         ordered = mixed(shingles[low] + _place(owner[low]).astype(np.uint64) * factor)
         sketches[:, s] = mixed(_sums(ordered, owner[low], n) ^ factor)
 
-    # Of n shingles a near duplicate lacks at most n * (1 - SIMILARITY), so both have one of their lowest in common.
-    short = (counts > 0) & (counts * SIMILARITY <= SHORT_SHINGLES)
+    # Of n shingles a near duplicate lacks at most n * (1 - SHORT_COMMON), so both have one of their lowest in common.
+    short = (counts > 0) & (counts * SHORT_COMMON <= SHORT_SHINGLES)
     lowest = np.flatnonzero(short[owner])
     lowest = lowest[np.lexsort((shingles[lowest], owner[lowest]))]
-    lowest = lowest[_place(owner[lowest]) <= counts[owner[lowest]] * (1 - SIMILARITY) + 1e-9]
+    lowest = lowest[_place(owner[lowest]) <= counts[owner[lowest]] * (1 - SHORT_COMMON) + 1e-9]
     long = np.flatnonzero(counts > SHORT_SHINGLES)
     sketch_owner = np.concatenate([owner[lowest], np.repeat(long, SKETCHES)])
     values = np.concatenate([mixed(shingles[lowest]), sketches[long].ravel()])[np.argsort(sketch_owner, kind="stable")]
@@ -141,36 +143,61 @@ def signatures(texts: pa.Array) -> list:
     return [pa.ListArray.from_arrays(np.arange(0, words.size + 1, words.shape[1], dtype=np.int32), words.ravel())]
 
 
-def _chain(places: np.ndarray) -> int:
-    """Length of the longest rising run that can be picked from ``places`` in order."""
+def _chain(places: np.ndarray) -> list[int]:
+    """Which entries make up the longest rising run that can be picked from ``places`` in order."""
     tails: list[int] = []
-    for p in places.tolist():
+    ends: list[int] = []
+    before = []
+    for i, p in enumerate(places.tolist()):
         at = bisect_left(tails, p)
-        tails[at : at + 1] = [p]
-    return len(tails)
+        before.append(ends[at - 1] if at else -1)
+        tails[at : at + 1], ends[at : at + 1] = [p], [i]
+    run, i = [], ends[-1] if ends else -1
+    while i >= 0:
+        run.append(i)
+        i = before[i]
+    return run[::-1]
 
 
 def alignment(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Similarity of each pair of texts: the shingles that line up, over all distinct ones of the two.
+    """Similarity of each pair of texts: the words that line up, over those of the longer text.
 
-    Only shingles at places that two texts of the required similarity can have in common count, which is a band
-    around the diagonal.
+    Shingles that both texts hold in the same order are the fixed points, at places that two texts of the required similarity can have in
+    common, which is a band around the diagonal.  Every word is then compared with the one that lies as far from the fixed point
+    before it, or after it, in the other text; the texts' ends are fixed points too.
     """
     n = len(left)
-    a, owner_a, _, _ = labelled_shingles(left)
-    b, owner_b, _, _ = labelled_shingles(right)
-    sizes = np.bincount(owner_a, minlength=n) + np.bincount(owner_b, minlength=n)
+    a, owner_a, words_a, from_a = labelled_shingles(left)
+    b, owner_b, words_b, from_b = labelled_shingles(right)
+    size_a, size_b = np.bincount(from_a, minlength=n), np.bincount(from_b, minlength=n)
+    longer = np.maximum(size_a, size_b)
     _, at_a, at_b = np.intersect1d(of_text(a, owner_a), of_text(b, owner_b), return_indices=True)
     order = np.argsort(at_a)
     at_a, at_b = at_a[order], at_b[order]
     owner, i, j = owner_a[at_a], _place(owner_a)[at_a], _place(owner_b)[at_b]
-    near = np.abs(i - j) <= (1 - SIMILARITY) / (1 + SIMILARITY) * sizes[owner] + 1e-9
-    owner, j = owner[near], j[near]
-    aligned = np.bincount(owner, minlength=n)
-    crossed = np.unique(owner[1:][(owner[1:] == owner[:-1]) & (j[1:] < j[:-1])])
-    for pair in crossed:
-        aligned[pair] = _chain(j[slice(*np.searchsorted(owner, [pair, pair + 1]))])
-    return aligned / np.maximum(sizes - aligned, 1)
+    near = np.abs(i - j) <= (1 - SIMILARITY) * longer[owner] + 1e-9
+    owner, i, j = owner[near], i[near], j[near]
+    fixed = np.ones(len(owner), bool)
+    for pair in np.unique(owner[1:][(owner[1:] == owner[:-1]) & (j[1:] < j[:-1])]):
+        span = slice(*np.searchsorted(owner, [pair, pair + 1]))
+        fixed[span] = False
+        fixed[span.start + np.array(_chain(j[span]))] = True
+    start_a, start_b = (np.cumsum(s) - s for s in (size_a, size_b))
+    pairs = np.arange(n)
+    # Where fixed points stand in all left texts, and how far ahead the right ones are there.
+    at = np.concatenate([start_a, (start_a[owner] + i)[fixed], start_a + size_a])
+    ahead = np.concatenate([np.zeros(n, int), (j - i)[fixed], size_b - size_a])
+    order = np.lexsort((np.repeat([0, 1, 2], [n, fixed.sum(), n]), at, np.concatenate([pairs, owner[fixed], pairs])))
+    at, ahead = at[order], ahead[order]
+    word = np.arange(len(words_a))
+    last = np.searchsorted(at, word, "right") - 1
+    same = np.zeros(len(words_a), bool)
+    for point in (last, last + 1):
+        there = word - start_a[from_a] + ahead[point]
+        inside = (there >= 0) & (there < size_b[from_a])
+        there = np.where(inside, there + start_b[from_a], 0)
+        same |= inside & (words_b[there] == words_a if len(words_b) else False)
+    return np.minimum(np.bincount(from_a[same], minlength=n), size_b) / np.maximum(longer, 1)
 
 
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batch: pa.RecordBatch, text_column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -60,6 +60,8 @@ def append_columns(
                 made = [pa.array(v, t) if not isinstance(v, pa.Array) else v.cast(t)
                         for v, t in zip(compute(part.column(text_column)), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + made, kept + [f.name for f in fields])
+        # Workers live on after a task, and so would the memory that it took.
+        pa.default_memory_pool().release_unused()
 
     needed = list(dict.fromkeys([*kept, text_column]))
     schema = T.StructType([df.schema[c] for c in kept] + fields)

@@ -33,6 +33,37 @@ def test_longest_matches(spark):
     assert language.count_phrases(data, np.array([0]), np.array([9]), tables[0][1]).tolist() == [2]
 
 
+def test_texts_that_all_open_alike_are_told_apart(spark):
+    # Made-up documents: one long notice heads every text of both languages.
+    notice = "please read these terms of use before you go on " * 8
+    words = {"x": "ba bo bi bu lara moro", "y": "kek tek zzer wok plik stro"}
+    pick = np.random.default_rng(1)
+    rows = [(i, "xy"[i % 2], notice + " ".join(pick.choice(words["xy"[i % 2]].split(), 400))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    known = language.learn_languages(docs.where("doc_id < 40"))
+    assert docs.where("doc_id >= 40").count() == language.predict_languages(docs, known).where("doc_id >= 40 and lang = lang_pred").count()
+
+
+def test_bits_equal_a_plain_parse(spark):
+    references = (("a", "the cat sat on the mat and the dog ate"), ("b", "der hund und die katze assen auf der matte"))
+    texts = ["the dog sat", "die matte der katze", "Der  HUND!! ate", "cat hund cat"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def cost(text: str, reference: str) -> float:
+        text, at, phrases = re.sub("[^a-z]+", "\0", text.lower()), 0, 0
+        held = re.sub("[^a-z]+", "\0", reference)
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at : end + 1] in held:
+                end += 1
+            at, phrases = end, phrases + 1
+        return phrases * np.log2(len(held)) / len(text)
+
+    for r in language.predict_languages(docs, references).collect():
+        costs = [cost(r.text, t) for _, t in references]
+        assert np.isclose(r.bits, min(costs)) and r.lang_pred == "ab"[int(np.argmin(costs))]
+
+
 def test_languages_without_references(spark):
     docs = spark.createDataFrame([(1, "abc", 5), (2, None, 5)], "doc_id long, text string, score int")
     assert [r.lang_pred for r in language.predict_languages(docs, ()).collect()] == ["und", "und"]
@@ -71,6 +102,20 @@ def test_near_duplicates_match_brute_force(spark, tables):
     assert all(found[d] == d for d, t in texts.items() if t is None)
 
 
+def test_copies_with_changed_words_are_found_and_others_are_not(spark):
+    # Made-up texts: each has a copy in which every tenth word or so differs, and one that shares only a third of it.
+    pick = np.random.default_rng(8)
+    texts = []
+    for _ in range(150):
+        words = [f"w{x}" for x in pick.integers(0, 10**6, 150)]
+        changed = [w if x > 0.08 else "new" + w for w, x in zip(words, pick.random(150))]
+        texts += [words, changed, words[:50] + [f"v{x}" for x in pick.integers(0, 10**6, 100)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = dict(map(tuple, near_duplicates.duplicate_classes(docs).collect()))
+    assert sum(found[i + 1] == i for i in range(0, len(texts), 3)) >= 0.95 * 150
+    assert all(found[i + 2] == i + 2 for i in range(0, len(texts), 3))
+
+
 def test_short_near_duplicates_match_brute_force(spark):
     # Made-up texts of 8 to 25 words, each with a copy that has a word more at one end.
     pick = np.random.default_rng(4)
@@ -81,8 +126,7 @@ def test_short_near_duplicates_match_brute_force(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = dict(map(tuple, near_duplicates.duplicate_classes(docs).collect()))
     for i in range(0, len(texts), 2):
-        a, b = ({tuple(t[j : j + 5]) for j in range(len(t) - 4)} for t in texts[i : i + 2])
-        assert found[i] == i and found[i + 1] == (i if len(a & b) >= 0.8 * len(a | b) else i + 1)
+        assert found[i] == found[i + 1] == i
 
 
 def test_odd_texts_and_large_groups(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 import corpus_pipeline
 
 
@@ -14,3 +16,16 @@ def test_one_row_stays_of_each_group_of_near_duplicates(spark):
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect()), key=str) == [(7, one, "a"), (8, two, "e"), (None, other, "f")]
+
+
+def test_language_stage_keeps_known_languages_and_rejects_the_rest(spark):
+    # Made-up documents: two small languages, short texts, letters at random, foreign script and nothing to read.
+    pick = np.random.default_rng(5)
+    words = [[f"{a}{b}" for a in "bdgl" for b in ("ara", "olo", "imu")], [f"{a}{b}" for a in "kptz" for b in ("erk", "isch", "unt")]]
+    rows = [(i, " ".join(pick.choice(words[i % 2], 200)), "xy"[i % 2]) for i in range(80)]
+    junk = ["".join(pick.choice(list("qwertyuiopasdfghjklzxcvbnm"), 900)), "漢字仮名交じり文" * 60, "!!! 123", "", None]
+    rows += [(100, "bara dolo", None), (101, "zisch", "y")] + [(200 + i, t, None) for i, t in enumerate(junk)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = corpus_pipeline.identify_language(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id for r in left.collect()) == [*range(80), 100, 101]

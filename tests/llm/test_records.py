@@ -18,6 +18,7 @@ def test_events_fold_into_final_messages(spark):
     events = spark.createDataFrame(log, "conv_id long, seq long, turn long, kind string, role string, text string")
     found = sorted(map(tuple, chat.fold_events(events).collect()))
     assert found == [(1, 1, "user", "Hey"), (1, 2, "assistant", "Good day"), (2, 1, "", "")]
+    assert sorted(map(tuple, chat.fold_events(events.union(events)).collect())) == found
 
 
 def test_forged_marks_are_harmless(spark):
