@@ -26,10 +26,10 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the documents whose language can be told; those without any letter go."""
+    """Keeps the documents in a language that others are labelled with; text without letters or of random ones goes."""
     known = language.learn_languages(docs)
     found = language.predict_languages(_aside(docs), known, keep=["text", "row"])
-    return _restored(found.where(F.col("lang_pred") != language.UNKNOWN), docs)
+    return _restored(found.where(language.fits_language()), docs)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -72,6 +72,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, tables_dir).write.parquet(path)
+        # Small row groups, as each task holds one in memory.
+        stage(spark, docs, tables_dir).write.option("parquet.block.size", 16 << 20).parquet(path)
         docs = spark.read.parquet(path)
     return docs
