@@ -11,8 +11,6 @@ numpy moves thousands of text segments through it in step.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.texts import append_columns, text_bytes
+from reelstats.llm.texts import append_columns, kept_between_tasks, text_bytes
 from reelstats.operators.common import ranked
 
 UNKNOWN = "und"
@@ -88,7 +86,6 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[kept[:-1]], np.concatenate([[0], np.cumsum(kept[:-1])])[bounds]
 
 
-@lru_cache(maxsize=1)
 def phrase_tables(references: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[tuple[str, np.ndarray, float]]]:
     """Codes of bytes, and for each language its name, table and bits per phrase.
 
@@ -136,7 +133,7 @@ def predict_languages(docs: DataFrame, references: tuple[tuple[str, str], ...],
     """
 
     def compute(texts: pa.Array) -> list:
-        codes, tables = phrase_tables(references) if references else (None, [])
+        codes, tables = kept_between_tasks((__name__, references), lambda: phrase_tables(references)) if references else (None, [])
         named = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         if not tables or not named.any():
             return [[UNKNOWN] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts), pa.float64())]

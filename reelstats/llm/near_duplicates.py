@@ -38,9 +38,9 @@ SHORT_SHINGLES = 16
 SHORT_COMMON = 0.45
 
 #: A signature has a bit for the lowest shingle of each of so many hash functions.  Unrelated texts differ in half of the bits, those with
-#: a third of their shingles in common in a third; more than ``MOST_UNLIKE`` is beyond three standard deviations of that.
+#: 0.45 of their shingles in common in 282; more than ``MOST_UNLIKE`` is beyond two and a half standard deviations of that.
 SIGNATURE_BITS = 1024
-MOST_UNLIKE = 390
+MOST_UNLIKE = 320
 
 #: The table of bits by which most documents without a match are left out early has at most 2**(FILTER_BITS - 6) rows.
 FILTER_BITS = 24

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +13,27 @@ from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 20
 
+#: The table or model that a worker keeps between tasks.
+_KEPT: dict[tuple, object] = {}
+
+
+def kept_between_tasks(key: tuple, build: Callable[[], object]) -> object:
+    """What ``build`` makes, kept until another operator's task or a different ``key`` comes; workers live on, so only one is."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = build()
+    return _KEPT[key]
+
+
+def tidy_worker(operator: str) -> None:
+    """Gives back memory that no task needs: other operators' tables, and what the allocators hold free."""
+    if any(key[0] != operator for key in _KEPT):
+        _KEPT.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
 
 def text_slices(batch: pa.RecordBatch, text_column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices whose texts hold at most ``max_bytes`` in all; a longer text is alone in its slice."""
@@ -55,13 +77,13 @@ def append_columns(
     types = [pa_type(f.dataType) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tidy_worker(compute.__module__)
         for batch in batches:
             for part in text_slices(batch, text_column):
                 made = [pa.array(v, t) if not isinstance(v, pa.Array) else v.cast(t)
                         for v, t in zip(compute(part.column(text_column)), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + made, kept + [f.name for f in fields])
-        # Workers live on after a task, and so would the memory that it took.
-        pa.default_memory_pool().release_unused()
+        tidy_worker(compute.__module__)
 
     needed = list(dict.fromkeys([*kept, text_column]))
     schema = T.StructType([df.schema[c] for c in kept] + fields)

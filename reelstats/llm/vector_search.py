@@ -58,12 +58,14 @@ def balanced_centroids(sample: np.ndarray, size: int) -> np.ndarray:
     return np.array(means)
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id, v array<double>`` without null or zero vectors, odd components, and lengths other than the commonest."""
+def usable_vectors(vectors: DataFrame, size: int | None = None) -> DataFrame:
+    """``vec_id, v array<double>`` without null or zero vectors, odd components, and lengths other than ``size`` (default: the commonest)."""
     v = F.col("embedding").cast("array<double>")
     sound = vectors.select("vec_id", v.alias("v")).where(
         F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     )
+    if size is not None:
+        return sound.where(F.size("v") == size)
     sizes = sound.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     return sound.where(F.size("v") == (sizes[0].n if sizes else 0))
 
@@ -136,7 +138,7 @@ def nearest_vectors(
             row, searched = np.repeat(row, times), np.repeat(searched, times)
             yield pd.DataFrame({"list": searched, "block": block, "query_id": rows.vec_id.to_numpy()[row], "v": rows.v.to_numpy()[row]})
 
-    probed = usable_vectors(queries).mapInPandas(probe, "list int, block int, query_id long, v array<double>")
+    probed = usable_vectors(queries, sampled.shape[1]).mapInPandas(probe, "list int, block int, query_id long, v array<double>")
     blocks = posted.join(sizes.select("list", "blocks"), "list").select(
         "list", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"), "vec_id", "v"
     )

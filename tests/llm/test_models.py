@@ -46,17 +46,17 @@ def test_texts_that_all_open_alike_are_told_apart(spark):
 
 def test_bits_equal_a_plain_parse(spark):
     references = (("a", "the cat sat on the mat and the dog ate"), ("b", "der hund und die katze assen auf der matte"))
-    texts = ["the dog sat", "die matte der katze", "Der  HUND!! ate", "cat hund cat"]
+    texts = ["the dog sat", "die matte der katze", "Der  HUND!! ate", "cat hund cat", "zzz"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
     def cost(text: str, reference: str) -> float:
-        text, at, phrases = re.sub("[^a-z]+", "\0", text.lower()), 0, 0
-        held = re.sub("[^a-z]+", "\0", reference)
-        while at < len(text):
-            end = at + 1
-            while end < len(text) and text[at : end + 1] in held:
-                end += 1
-            at, phrases = end, phrases + 1
+        text, held = (re.sub("[^a-z]+", "\0", t.lower()) for t in (text, reference))
+        phrases, match = 1, ""
+        for letter in text:
+            if match + letter in held:
+                match += letter
+            else:  # A letter that the reference lacks begins the next phrase, unmatched.
+                phrases, match = phrases + 1, letter if letter in held else ""
         return phrases * np.log2(len(held)) / len(text)
 
     for r in language.predict_languages(docs, references).collect():
@@ -157,6 +157,9 @@ def test_nearest_vectors(spark):
         assert np.allclose(own.score, far[own.vec_id], atol=1e-12) and len(own) == 10
     assert found.query_id.nunique() == 31 and hits >= 0.9 * 310
     assert found[found.query_id == 0].sort_values("rank").vec_id.tolist() == list(range(3000, 3010))
+    # Queries may mostly have another length than the vectors; those take no part.
+    other = spark.createDataFrame([(-1, [1.0, 2.0]), (-2, [3.0, 4.0]), (0, rows[0][1])], "vec_id long, embedding array<double>")
+    assert {r.query_id for r in vector_search.nearest_vectors(vectors, other, list_vectors=50).collect()} == {0}
     few = vectors.where("vec_id < 3")
     assert vector_search.nearest_vectors(few, few).count() == 6 and vector_search.nearest_vectors(few.limit(0), few).count() == 0
 
