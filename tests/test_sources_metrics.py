@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelstats.operators import metrics as M
 from reelstats.operators import splits as Sp
 from reelstats.plans import feeds
+from reelstats.sources import read_written
 from reelstats.sources.lines import parse_integer_lines, parse_salary_lines, quarantine
 from reelstats.sources.text_files import keys_to_table, read_text_lines
 from tests.oracle import duckdb_result
@@ -47,7 +48,7 @@ def test_rating_files_load(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == [
         ("a.csv", 1, 3.5, 7), ("a.csv", 1, 3.5, 7), ("a.csv", 2, 4.0, 8), ("b.csv", -6, 0.5, 9223372036854775807)
     ]
-    stored = spark.read.parquet(str(tmp_path / "out" / "rating_files" / "*")).where("bad_line is not null")
+    stored = read_written(spark, "rating_files", str(tmp_path / "out")).where("bad_line is not null")
     assert sorted(map(tuple, stored.select("file_name", "bad_line").collect())) == [("a.csv", ""), ("b.csv", "5,NaN,1"), ("b.csv", "m,r,u")]
 
 
