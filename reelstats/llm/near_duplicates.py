@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.llm.hashing import BASE, BYTE_CODES, find_words, mixed, of_text, repeated, span_hashes, windows
-from reelstats.llm.texts import append_columns, text_bytes, text_slices
+from reelstats.llm.texts import append_columns, text_bytes, text_slices, tidy_worker
 from reelstats.session import checkpoint_root, scratch_path
 
 SHINGLE_WORDS = 5
@@ -37,10 +37,11 @@ SKETCH_SHINGLES = 3
 SHORT_SHINGLES = 16
 SHORT_COMMON = 0.45
 
-#: A signature has a bit for the lowest shingle of each of so many hash functions.  Unrelated texts differ in half of the bits, those with
-#: 0.45 of their shingles in common in 282; more than ``MOST_UNLIKE`` is beyond two and a half standard deviations of that.
-SIGNATURE_BITS = 1024
-MOST_UNLIKE = 320
+#: A signature has a bit for the lowest word of each of so many hash functions, equal words being told apart by their number.  If 0.8 of
+#: the longer text's words line up, two thirds of all words are common and 341 bits differ; more than ``MOST_UNLIKE`` is beyond two and a
+#: half standard deviations of that.
+SIGNATURE_BITS = 2048
+MOST_UNLIKE = 384
 
 #: The table of bits by which most documents without a match are left out early has at most 2**(FILTER_BITS - 6) rows.
 FILTER_BITS = 24
@@ -70,14 +71,25 @@ def _place(owner: np.ndarray) -> np.ndarray:
     return np.arange(len(owner)) - np.searchsorted(owner, owner)
 
 
+def _labelled(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes that also tell how many equal ones stand before each in its text."""
+    _, earlier = repeated(of_text(hashes, owner))
+    return mixed(hashes + earlier.astype(np.uint64) * np.uint64(BASE))
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, in order, and their owners."""
+    data, bounds = text_bytes(texts)
+    starts, ends, owner = find_words(data, bounds, BREAKS)
+    return span_hashes(data, starts, ends, FOLDED), owner
+
+
 def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Labelled shingles of all texts, in order, with their owners; and the words with theirs.
 
     A text of fewer than five words is one shingle.
     """
-    data, bounds = text_bytes(texts)
-    starts, ends, word_owner = find_words(data, bounds, BREAKS)
-    words = span_hashes(data, starts, ends, FOLDED)
+    words, word_owner = _words(texts)
     first, shingles = windows(words, word_owner, SHINGLE_WORDS)
     owner = word_owner[first]
     counts = np.bincount(word_owner, minlength=len(texts))
@@ -85,8 +97,7 @@ def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     whole = _sums(mixed(words + _place(word_owner).astype(np.uint64)), word_owner, len(texts))[short]
     order = np.argsort(np.concatenate([owner, short]), kind="stable")
     owner, shingles = np.concatenate([owner, short])[order], np.concatenate([shingles, whole])[order]
-    _, earlier = repeated(of_text(shingles, owner))
-    return mixed(shingles + earlier.astype(np.uint64) * np.uint64(BASE)), owner, words, word_owner
+    return _labelled(shingles, owner), owner, words, word_owner
 
 
 def sketch_texts(texts: pa.Array) -> list:
@@ -133,14 +144,15 @@ def sketch_texts(texts: pa.Array) -> list:
 
 def signatures(texts: pa.Array) -> list:
     """A signature for each text, as a list of 64-bit numbers; texts without words have none."""
-    shingles, owner, _, _ = labelled_shingles(texts)
+    words, owner = _words(texts)
+    words = _labelled(words, owner)
     present, first = np.unique(owner, return_index=True)
-    bits = np.zeros((len(texts), SIGNATURE_BITS), bool)
-    for i, factor in enumerate(mixed(np.arange(1, SIGNATURE_BITS + 1, dtype=np.uint64) + np.uint64(SKETCHES)) | np.uint64(1)):
-        if len(present):
-            bits[present, i] = np.minimum.reduceat(shingles * factor, first) & np.uint64(1 << 20)
-    words = np.packbits(bits, axis=1).view(np.int64)
-    return [pa.ListArray.from_arrays(np.arange(0, words.size + 1, words.shape[1], dtype=np.int32), words.ravel())]
+    factors = mixed(np.arange(1, SIGNATURE_BITS + 1, dtype=np.uint64) + np.uint64(SKETCHES)) | np.uint64(1)
+    packed = np.zeros((len(texts), SIGNATURE_BITS // 64), np.int64)
+    for i, some in enumerate(factors.reshape(-1, 64) if len(present) else []):
+        bits = np.stack([np.minimum.reduceat(words * factor, first) & np.uint64(1 << 20) for factor in some], axis=1)
+        packed[present, i] = np.packbits(bits != 0, axis=1).view(np.int64)[:, 0]
+    return [pa.ListArray.from_arrays(np.arange(0, packed.size + 1, packed.shape[1], dtype=np.int32), packed.ravel())]
 
 
 def _chain(places: np.ndarray) -> list[int]:
@@ -204,10 +216,12 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) whose texts (doc_id, text) are near duplicates."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tidy_worker(__name__)
         for batch in batches:
             for part in text_slices(batch, "left"):
                 similar = alignment(part.column("left"), part.column("right")) >= SIMILARITY
                 yield part.select(["a", "b"]).filter(pa.array(similar))
+        tidy_worker(__name__)
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
@@ -274,6 +288,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     # The document that shares the most sketches with others is the most typical of each bucket.
     weight = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    shared = members.groupBy("doc_id").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
     heads = (
         members.join(weight, "doc_id").groupBy("bucket")
         .agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "shingles")).alias("h"))
@@ -293,13 +308,19 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         found = classes.select(F.col("doc_id").alias(column), F.col("class_id").alias("_class"))
         return df.join(found, column, "left").withColumn(name, F.coalesce("_class", column)).drop("_class")
 
-    # Whoever is not in the class of a bucket's head is compared with all others there that are in another class.
+    # Whoever is not in the class of a bucket's head is compared with all others there that are in another class.  Two texts meet once,
+    # in the first bucket that both are in.
     settled = in_class(in_class(headed.where("n > 2 and doc_id != head"), "doc_id", "class_id"), "head", "head_class")
-    settled = settled.join(texts.select("doc_id", "signature"), "doc_id")
-    others = settled.where("class_id != head_class").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "class_id", "shingles", "signature")))
+    settled = settled.join(texts.select("doc_id", "signature"), "doc_id").join(shared, "doc_id")
+    carried = ("doc_id", "class_id", "shingles", "signature", "buckets")
+    others = settled.where("class_id != head_class").select("bucket", *(F.col(c).alias(f"other_{c}") for c in carried))
     unlike = reduce(Column.__add__, [F.bit_count(F.col("signature")[i].bitwiseXOR(F.col("other_signature")[i])) for i in range(SIGNATURE_BITS // 64)])
+    once = (F.col("class_id") == F.col("head_class")) | (F.col("doc_id") < F.col("other_doc_id"))
+    first = F.array_min(F.array_intersect("buckets", "other_buckets")) == F.col("s.bucket")
+    close = F.least("shingles", "other_shingles") >= SIMILARITY * F.greatest("shingles", "other_shingles")
     met = settled.alias("s").join(
-        others.alias("o"), (F.col("s.bucket") == F.col("o.bucket")) & (F.col("class_id") != F.col("other_class_id")) & (unlike <= MOST_UNLIKE)
+        others.alias("o"),
+        (F.col("s.bucket") == F.col("o.bucket")) & (F.col("class_id") != F.col("other_class_id")) & once & close & (unlike <= MOST_UNLIKE) & first,
     )
     again = pairs(met, "doc_id", "other_doc_id", "shingles", "other_shingles").join(tried, ["a", "b"], "left_anti").checkpoint()
     classes = components(links.union(linked(again, texts)))
