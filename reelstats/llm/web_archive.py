@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from reelstats.session import checkpoint_root, scratch_path
 
 MARK = "WARC/1.0\r\n"
+#: The profile of revisit records whose payload is that of an earlier record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 GAP = "\r\n\r\n"
 CANDIDATES_PER_TASK = 500_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -57,7 +59,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", ""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), sha1_base32(payload.cast("binary")),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("http").cast("string"),
         F.lit(GAP), F.col("http"),
     )
