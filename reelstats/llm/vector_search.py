@@ -6,6 +6,9 @@ other centroids about as close.  A query searches only the lists whose centroids
 farther than the nearest.  Neighbours scatter over more lists as a table grows, so the number of lists
 searched grows with the square root of their number.
 
+Near centroids are found by walking a graph that links each centroid with those around it, held in memory by every
+worker.  A walk measures the distance to a small part of many centroids, so lists stay short as tables grow.
+
 Distances are Euclidean, computed in double precision from the original vectors.
 """
 
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,8 +27,13 @@ from reelstats.session import checkpoint_root
 
 #: A list with more vectors is divided into blocks that are searched apart.
 BLOCK_VECTORS = 20_000
-#: So many vectors at a time are compared with all centroids.
+#: So many vectors at a time walk the graph of centroids.
 SLICE_VECTORS = 250
+#: Each centroid is linked with so many of its nearest, and with all that have it among theirs.
+LINKS = 16
+#: A walk keeps the nearest centroids it has met, at least so many, and goes on from so many of them at a time.
+LEAST_KEPT = 48
+STEPS = 8
 
 
 def nearest_centroids(centroids: np.ndarray, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +49,64 @@ def nearest_centroids(centroids: np.ndarray, vectors: np.ndarray, width: int) ->
     return np.take_along_axis(near, order, 1), np.take_along_axis(far, order, 1)
 
 
+class CentroidGraph(NamedTuple):
+    """Centroids and their links: those of centroid ``i`` lead to ``ends[bounds[i]:bounds[i + 1]]``."""
+
+    centroids: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
+    def walk(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """About the ``width`` nearest centroids of each vector and their distances, nearest first.
+
+        All vectors start from the same few centroids, spread over all regions, and go on from the nearest ones met until
+        the links of all that are kept have been followed.  With as many as there are centroids, all are found.
+        """
+        n = len(self.centroids)
+        width = min(width, n)
+        kept = min(n, max(LEAST_KEPT, width + width // 2))
+        start = np.arange(0, n, math.isqrt(n))
+        seen = np.zeros((len(vectors), n), bool)
+        seen[:, start] = True
+        near, far = nearest_centroids(self.centroids[start], vectors, len(start))
+        near, followed = start[near], np.zeros(near.shape, bool)
+        while True:
+            open_ = ~followed & np.isfinite(far)
+            row, place = np.nonzero(open_ & (np.cumsum(open_, axis=1) <= STEPS))
+            if not len(row):
+                return near[:, :width], far[:, :width]
+            followed[row, place] = True
+            at = near[row, place]
+            links = self.bounds[at + 1] - self.bounds[at]
+            link = np.arange(links.sum()) + np.repeat(self.bounds[at] - np.cumsum(links) + links, links)
+            met = np.unique(np.repeat(row, links) * n + self.ends[link])
+            row, met = np.divmod(met[~seen.ravel()[met]], n)
+            seen[row, met] = True
+            count = np.bincount(row, minlength=len(vectors))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            more, distance = np.zeros((len(vectors), count.max()), int), np.full((len(vectors), count.max()), np.inf)
+            more[row, place] = met
+            distance[row, place] = np.sqrt(((self.centroids[met] - vectors[row]) ** 2).sum(axis=1))
+            far, near = np.hstack([far, distance]), np.hstack([near, more])
+            followed = np.hstack([followed, np.zeros(more.shape, bool)])
+            order = np.argsort(far, axis=1, kind="stable")[:, :kept]
+            near, far, followed = (np.take_along_axis(x, order, 1) for x in (near, far, followed))
+
+
+def link_centroids(centroids: np.ndarray) -> CentroidGraph:
+    """Links near centroids both ways, and each with the next in order, so that every one can be reached."""
+    n = len(centroids)
+    one, other = [np.arange(n - 1)], [np.arange(1, n)]
+    for at in range(0, n, SLICE_VECTORS):
+        near, _ = nearest_centroids(centroids, centroids[at : at + SLICE_VECTORS], min(n, LINKS + 1))
+        one.append(np.repeat(np.arange(at, at + len(near)), near.shape[1]))
+        other.append(near.ravel())
+    one, other = np.concatenate(one), np.concatenate(other)
+    begins, ends = np.divmod(np.unique(np.concatenate([one * n + other, other * n + one])), n)
+    begins, ends = begins[begins != ends], ends[begins != ends]
+    return CentroidGraph(centroids, ends, np.searchsorted(begins, np.arange(n + 1)))
+
+
 def balanced_centroids(sample: np.ndarray, size: int) -> np.ndarray:
     """Means of the sample's parts, halved along their widest direction until each has at most ``size`` vectors."""
     parts, means = [sample], []
@@ -76,7 +143,7 @@ def nearest_vectors(
     k: int = 10,
     sample_vectors: int = 20_000,
     list_vectors: int = 400,
-    max_lists: int = 4096,
+    max_lists: int = 16_384,
     copies: int = 4,
     boundary: float = 1.10,
     probes: int = 32,
@@ -88,8 +155,8 @@ def nearest_vectors(
     Both have ``vec_id`` and ``embedding``; a query is not its own neighbour.  ``score`` is the distance, ties go to
     the smaller ``vec_id``.  Unusable vectors (see ``usable_vectors``) take no part.
 
-    Centroids come from about ``sample_vectors`` vectors chosen by hash, at most ``max_lists`` of them, for lists of about
-    ``list_vectors``.  A vector is posted to up to ``copies`` lists within ``boundary`` times the distance of its nearest
+    Centroids come from about ``sample_vectors`` vectors chosen by hash, or eight for each list if that is more.  There are
+    at most ``max_lists`` lists, of about ``list_vectors`` each up to there.  A vector is posted to up to ``copies`` lists within ``boundary`` times the distance of its nearest
     centroid.  A query searches lists within ``reach`` times that distance: up to ``probes``, or ``spread`` times the square
     root of the number of lists if that is more.  It goes on to farther ones while those hold fewer than ``k`` others.
     """
@@ -97,26 +164,28 @@ def nearest_vectors(
     checkpoint_root(spark)
     sound = usable_vectors(vectors)
     total = sound.count()
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_vectors / max(total, 1))
+    lists = min(max_lists, max(1, total // list_vectors))
+    share = min(1.0, max(sample_vectors, 8 * lists) / max(total, 1))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000_000)) < 1_000_000_000 * share
     sample = sound.where(part).toPandas().sort_values("vec_id") if total else None
     if sample is None or sample.empty:
         sample = sound.limit(1).toPandas()
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    lists = min(max_lists, max(1, total // list_vectors))
     sampled = np.stack(sample.v)
     centroids = balanced_centroids(sampled, -(-len(sampled) // lists))
-    shared = spark.sparkContext.broadcast(centroids)
+    shared = spark.sparkContext.broadcast(link_centroids(centroids))
     probes = max(probes, math.ceil(spread * math.sqrt(len(centroids))))
 
-    def slices(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
         for batch in batches:
             for at in range(0, len(batch), SLICE_VECTORS):
                 rows = batch.iloc[at : at + SLICE_VECTORS]
-                yield rows, *nearest_centroids(shared.value, np.stack(rows.v), width)
+                yield rows, np.stack(rows.v)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, ids, far in slices(batches, copies):
+        for rows, v in slices(batches):
+            ids, far = shared.value.walk(v, copies)
             row, place = np.nonzero(far <= far[:, :1] * boundary)
             yield pd.DataFrame({"vec_id": rows.vec_id.to_numpy()[row], "v": rows.v.to_numpy()[row], "list": ids[row, place], "place": place})
 
@@ -128,10 +197,13 @@ def nearest_vectors(
         own[r.list], parts[r.list] = r.own, r.blocks
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, ids, far in slices(batches, len(own)):
+        for rows, v in slices(batches):
+            ids, far = shared.value.walk(v, probes)
+            if own[ids].sum(axis=1).min() <= k:
+                ids, far = shared.value.walk(v, len(own))
             # Enough of the nearest lists that their own vectors, which no other list counts, are over k.
             held = np.cumsum(own[ids], axis=1) - own[ids]
-            row, place = np.nonzero((held <= k) | ((far <= far[:, :1] * reach) & (np.arange(len(own)) < probes)))
+            row, place = np.nonzero((held <= k) | ((far <= far[:, :1] * reach) & (np.arange(ids.shape[1]) < probes)))
             searched = ids[row, place]
             times = parts[searched]
             block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)

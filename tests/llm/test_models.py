@@ -165,6 +165,20 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest_vectors(few, few).count() == 6 and vector_search.nearest_vectors(few.limit(0), few).count() == 0
 
 
+def test_walk_finds_the_nearest_centroids():
+    pick = np.random.default_rng(4)
+    centroids = vector_search.balanced_centroids(pick.normal(size=(8000, 24)), 4)
+    graph = vector_search.link_centroids(centroids)
+    queries = pick.normal(size=(300, 24))
+    for width, least in ((4, 0.99), (150, 0.99), (len(centroids), 1.0)):
+        found, far = graph.walk(queries, width)
+        nearest, exact = vector_search.nearest_centroids(centroids, queries, width)
+        assert np.mean([len(set(a) & set(b)) / width for a, b in zip(found, nearest)]) >= least
+        assert (np.diff(far) >= 0).all() and np.allclose(far[:, 0], exact[:, 0])
+    alone = vector_search.link_centroids(centroids[:1])
+    assert alone.walk(queries, 4)[0].tolist() == [[0]] * 300
+
+
 def test_neighbours_are_found_among_hundreds_of_lists(spark):
     v = np.random.default_rng(2).normal(size=(20_000, 64))
     v /= np.linalg.norm(v, axis=1, keepdims=True)
