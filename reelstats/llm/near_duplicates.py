@@ -37,11 +37,10 @@ SKETCH_SHINGLES = 3
 SHORT_SHINGLES = 16
 SHORT_COMMON = 0.45
 
-#: A signature has a bit for the lowest word of each of so many hash functions, equal words being told apart by their number.  If 0.8 of
-#: the longer text's words line up, two thirds of all words are common and 341 bits differ; more than ``MOST_UNLIKE`` is beyond two and a
-#: half standard deviations of that.
+#: A signature has a bit for the lowest word of each of so many hash functions, equal words being told apart by their number.
 SIGNATURE_BITS = 2048
-MOST_UNLIKE = 384
+#: Signatures of near duplicates differ by chance; so many standard deviations more than expected are allowed.
+DEVIATIONS = 3.0
 
 #: The table of bits by which most documents without a match are left out early has at most 2**(FILTER_BITS - 6) rows.
 FILTER_BITS = 24
@@ -155,6 +154,18 @@ def signatures(texts: pa.Array) -> list:
     return [pa.ListArray.from_arrays(np.arange(0, packed.size + 1, packed.shape[1], dtype=np.int32), packed.ravel())]
 
 
+def most_unlike(shingles: Column, other_shingles: Column) -> Column:
+    """How many bits may differ between the signatures of two near duplicates with so many shingles.
+
+    Common words make up at least ``SIMILARITY`` of the longer text.  The shorter the other one is, the larger is their share of
+    all words in both, and half of the rest is the chance that a bit differs.
+    """
+    words = [size(shingles, other_shingles) + F.lit(SHINGLE_WORDS - 1) for size in (F.least, F.greatest)]
+    ratio = words[0] / words[1]
+    differs = (1 - SIMILARITY / (1 - SIMILARITY + ratio)) / 2
+    return SIGNATURE_BITS * differs + DEVIATIONS * F.sqrt(SIGNATURE_BITS * differs * (1 - differs))
+
+
 def _chain(places: np.ndarray) -> list[int]:
     """Which entries make up the longest rising run that can be picked from ``places`` in order."""
     tails: list[int] = []
@@ -320,7 +331,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     close = F.least("shingles", "other_shingles") >= SIMILARITY * F.greatest("shingles", "other_shingles")
     met = settled.alias("s").join(
         others.alias("o"),
-        (F.col("s.bucket") == F.col("o.bucket")) & (F.col("class_id") != F.col("other_class_id")) & once & close & (unlike <= MOST_UNLIKE) & first,
+        (F.col("s.bucket") == F.col("o.bucket")) & (F.col("class_id") != F.col("other_class_id")) & once & close
+        & (unlike <= most_unlike(F.col("shingles"), F.col("other_shingles"))) & first,
     )
     again = pairs(met, "doc_id", "other_doc_id", "shingles", "other_shingles").join(tried, ["a", "b"], "left_anti").checkpoint()
     classes = components(links.union(linked(again, texts)))

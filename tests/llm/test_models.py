@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats.llm import jobs, language, near_duplicates, quality, vector_search
 
@@ -198,12 +199,14 @@ def test_early_filter_keeps_every_wanted_text(spark):
     assert near_duplicates.possibly_among(texts, wanted.limit(0)).count() == 0
 
 
-def test_signatures_tell_what_share_of_words_is_common():
+def test_signatures_tell_what_share_of_words_is_common(spark):
     # Made-up words: one line over and over, then other text, so that the common shingles say little about the rest.
     line = "the same line stands here again and again "
     own = [" ".join(f"w{n}x{i}" for i in range(400)) for n in range(2)]
     texts = [line * 200 + own[0], line * 200 + own[1], line * 80 + own[0], line * 80 + own[1]]
     packed = np.array(near_duplicates.signatures(pa.array([*texts, "", None]))[0].to_pylist(), np.int64).view(np.uint8)
     unlike = lambda a, b: np.unpackbits(packed[a] ^ packed[b]).sum()
-    assert unlike(0, 1) <= near_duplicates.MOST_UNLIKE < unlike(2, 3)
+    sizes = spark.createDataFrame([(1996, 1996), (1036, 1036), (800, 1000)], "a int, b int")
+    alike, different, shorter = (r[0] for r in sizes.select(near_duplicates.most_unlike(F.col("a"), F.col("b"))).collect())
+    assert unlike(0, 1) <= alike and unlike(2, 3) > different == alike > shorter > 2048 * 0.1
     assert not packed[4:].any()
