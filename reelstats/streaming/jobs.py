@@ -112,24 +112,16 @@ def streaming_daily_rating_counts(spark: SparkSession, tables_dir: str, out_dir:
 
 def streaming_latest_ratings_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                     checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current rating of every (user, movie) pair, merged batch by batch.
+    """Current rating of every (user, movie) pair: a table into which each batch is merged.
 
-    The merge keeps the maximum of (rated_at with null earliest, ingested_at, rating), which
-    does not depend on arrival order: a late row never replaces a newer rating and a
-    redelivered row changes nothing.
+    The row with the latest ``rated_at`` (null is earliest) counts, then the latest ``ingested_at``, then the higher rating.
+    That does not depend on arrival order: a late row never replaces a newer rating and a redelivered row changes nothing.
     """
     name = K.stream_name("latest_ratings", tables_dir)
     rows = K.table_stream(spark, tables_dir, "movie_ratings", max_files_per_trigger).where(F.col("rating").isNotNull())
-    best = rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "ingested_at", "rating")).alias("cur"))
-    flat = best.select(
-        "user_id", "movie_id",
-        F.col("cur.rating").alias("rating"), F.col("cur.rated_at").alias("rated_at"), F.col("cur.ingested_at").alias("ingested_at"),
-    )
-    K.run(K.start_changelog(flat, name, ["user_id", "movie_id"], out_dir, checkpoint_dir))
-    return K.current(
-        spark, name, ["user_id", "movie_id"], ["rating", "rated_at", "ingested_at"],
-        "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, ingested_at timestamp_ntz", out_dir,
-    )
+    K.run(K.start_merge(rows, name, ["user_id", "movie_id"], ["rated_at", "ingested_at", "rating"], out_dir, checkpoint_dir))
+    schema = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, ingested_at timestamp_ntz"
+    return K.merged_table(spark, name, schema, out_dir)
 
 
 STAGED_SCHEMA = ("line_id bigint, file_name string, line_no bigint, line string, clean string, "

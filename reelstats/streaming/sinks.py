@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.session import full_path, join_path, output_root
+from reelstats.session import full_path, join_path, output_path, output_root
+from reelstats.sources.sinks import latest_version, new_version, read_written, write_table
 from reelstats.sources.tables import table_path
 
 
 # Version of the streams' state and output layout; a change of layout gets fresh folders
 # instead of resuming from a checkpoint whose state no longer fits.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 # After so many batches the log is merged into one row for each key, so a reader never
 # has to merge more batches than these.
@@ -112,6 +113,57 @@ def start_changelog(updates: DataFrame, name: str, keys: list[str], out_dir: str
     return writer.start()
 
 
+def merged_slices(spark: SparkSession, name: str, out_dir: str | None = None) -> dict[int, str]:
+    """Where each slice of a table kept by ``start_merge`` lies now; there are as many as it was first started with."""
+    if latest_version(spark, f"streams/{name}/slices", out_dir) is None:
+        return {}
+    return {r.slice: r.path for r in read_written(spark, f"streams/{name}/slices", out_dir).collect()}
+
+
+def merged_table(spark: SparkSession, name: str, schema: str, out_dir: str | None = None) -> DataFrame:
+    """The table kept by ``start_merge`` as of its last whole batch: one row for each key, nothing left to merge."""
+    paths = [path for path in merged_slices(spark, name, out_dir).values() if path]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def start_merge(rows: DataFrame, name: str, keys: list[str], newest: list[str], out_dir: str | None = None,
+                checkpoint_dir: str | None = None, available_now: bool = True, slices: int = 32) -> StreamingQuery:
+    """Merges each batch into a table that holds, for every key, the row whose ``newest`` columns are the greatest.
+
+    The table is dealt into ``slices`` by a hash of the keys.  A batch writes anew only the slices it has rows for, each in one
+    task, and readers see them all at once when the new list of slices is published.  Choose the number for slices of about a
+    gigabyte; a table keeps the one it began with.  Merging a batch again changes nothing, so a restart is safe, and the stream
+    has no state besides the table.
+    """
+    spark = rows.sparkSession
+    schema = rows.select(*keys, *newest).schema
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        held = merged_slices(spark, name, out_dir) or dict.fromkeys(range(slices), "")
+        place = F.pmod(F.xxhash64(*keys), F.lit(len(held))).cast("int")
+        best = F.max(F.struct(*newest)).alias("_best")
+        arrived = batch.groupBy(*keys).agg(best).select(*keys, "_best.*").withColumn("slice", place).persist()
+        touched = [r.slice for r in arrived.select("slice").distinct().collect()]
+        if touched:
+            both, earlier = arrived, [held[i] for i in touched if held[i]]
+            if earlier:
+                both = arrived.unionByName(spark.read.schema(schema).parquet(*earlier).withColumn("slice", place))
+            path = output_path(spark, f"streams/{name}/merged-{new_version()}", out_dir)
+            merged = both.repartition("slice").groupBy("slice", *keys).agg(best).select("slice", *keys, "_best.*")
+            merged.write.partitionBy("slice").parquet(path)
+            held |= {i: f"{path}/slice={i}" for i in touched}
+            write_table(spark.createDataFrame(list(held.items()), "slice int, path string"), f"streams/{name}/slices", out_dir)
+        arrived.unpersist()
+
+    writer = (
+        rows.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", stream_checkpoint_path(spark, name, out_dir, checkpoint_dir))
+        .queryName(name)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def start_append(rows: DataFrame, name: str, out_dir: str | None = None, checkpoint_dir: str | None = None,
                  available_now: bool = True, partition_by: list[str] | None = None) -> StreamingQuery:
     """Append rows to a Parquet table with Spark's exactly-once file sink."""

@@ -69,15 +69,41 @@ def test_restart_over_many_batches(spark, odd_dir, tmp_path):
     assert_same(again, expected)
 
 
-def test_snapshots_keep_the_current_ratings(spark, odd_dir, tmp_path, monkeypatch):
+def test_snapshots_keep_the_totals(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(J.K, "BATCHES_PER_SNAPSHOT", 2)
-    src = _split_table(spark, odd_dir, "movie_ratings", 5, "user_id")
-    got = J.streaming_latest_ratings_upsert(spark, src, out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
-    assert_same(got, duckdb_result(odd_dir, rating_stats.CURRENT_RATINGS_SQL))
+    src = _split_table(spark, odd_dir, "payroll_lines", 5, "line_id")
+    got = J.streaming_department_totals(spark, src, out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
+    assert_same(got, duckdb_result(odd_dir, feeds.DEPARTMENT_TOTALS_SQL))
     listed = spark.read.parquet(str(tmp_path / "out" / "streams" / "*" / "changelog-snapshots"))
     assert sorted(r.batch_id for r in listed.collect()) == [1, 3]
 
 
+def test_current_ratings_are_merged_with_each_batch(spark, odd_dir, tmp_path):
+    out, expected = str(tmp_path / "out"), duckdb_result(odd_dir, rating_stats.CURRENT_RATINGS_SQL)
+    src = _split_table(spark, odd_dir, "movie_ratings", 5, "ingested_at")
+    assert_same(J.streaming_latest_ratings_upsert(spark, src, out_dir=out, max_files_per_trigger=1), expected)
+    # All files are delivered again: the stream reads them and the table stays as it is.
+    spark.read.parquet(os.path.join(odd_dir, "movie_ratings.parquet")).write.mode("append").parquet(os.path.join(src, "movie_ratings.parquet"))
+    assert_same(J.streaming_latest_ratings_upsert(spark, src, out_dir=out), expected)
+
+
+def test_a_batch_writes_only_the_slices_it_has_rows_for(spark, tmp_path):
+    # Made-up scores; the second file has a newer row for one key and an older one for the same key.
+    src, out, schema = str(tmp_path / "in"), str(tmp_path / "out"), "k long, at int, v string"
+    spark.createDataFrame([(k, 5, "old") for k in range(40)], schema).coalesce(1).write.parquet(src)
+
+    def merge() -> dict[int, str]:
+        J.K.run(J.K.start_merge(spark.readStream.schema(schema).parquet(src), "scores", ["k"], ["at", "v"], out, slices=8))
+        return J.K.merged_slices(spark, "scores", out)
+
+    before = merge()
+    spark.createDataFrame([(3, 9, "new"), (3, 1, "late")], schema).coalesce(1).write.mode("append").parquet(src)
+    after = merge()
+    assert len(after) == 8 and sum(after[i] != before[i] for i in after) == 1
+    table = {r.k: r.v for r in J.K.merged_table(spark, "scores", schema, out).collect()}
+    assert table == {k: "new" if k == 3 else "old" for k in range(40)}
+
+
 def test_late_header_still_dropped(spark, tmp_path):
     # Made-up upload lines: the file's line 1 (its header) arrives in the last file.
     src = str(tmp_path / "tables")
