@@ -5,4 +5,7 @@ checkpointed state store and publishes every micro-batch's changed rows to a cha
 table (see ``reelstats.streaming.sinks``).  A stop and restart resumes from the checkpoint;
 a micro-batch replayed after a failure writes the same rows again under the same batch id,
 which the current-table view collapses, so nothing is lost or counted twice.
+
+Current ratings and ingested rating lines need no running state: each batch is merged into their tables, which are complete on disk
+after it.
 """

@@ -16,13 +16,11 @@ from reelstats.sources.lines import (
     BAD,
     GOOD,
     LINE_COLUMNS,
-    file_headers,
     integer_value,
-    rating_fields,
     salary_fields,
 )
-from reelstats.functions.parsing import strip_one_cr
 from reelstats.streaming import sinks as K
+from reelstats.streaming.rating_lines import start_ingest, stored_lines
 
 
 def streaming_parity_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -124,41 +122,20 @@ def streaming_latest_ratings_upsert(spark: SparkSession, tables_dir: str, out_di
     return K.merged_table(spark, name, schema, out_dir)
 
 
-STAGED_SCHEMA = ("line_id bigint, file_name string, line_no bigint, line string, clean string, "
-                 "movie_id bigint, rating double, user_id bigint, status string")
-
-
-def _staged_rating_lines(spark: SparkSession, name: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    staged = K.appended_rows(spark, name, STAGED_SCHEMA, out_dir)
-    headers = file_headers(staged.select("file_name", "line_no", "line"))
-    body = staged.join(headers, ["file_name", "clean"], "left_anti")
-    return body, staged
-
-
 def ratings_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest rating CSV lines as they arrive into the typed ratings table.
 
-    Each line is parsed in its micro-batch and appended, with its cleaned text, through the
-    exactly-once file sink, good and bad lines in folders of their own.  A line equal to its file's line 1 is a header even when line 1
-    arrives later, so headers are resolved when the table is read: the good lines are the
-    parsed lines not matching any file's line 1, and the quarantine is the rest of the
-    unparsable lines.
+    Good and bad lines are stored apart with each batch.  A line equal to its file's line 1 is a header; one stored before line 1
+    arrived is taken out again by the batch that brings it.
     """
     name = K.stream_name("ratings_ingest", tables_dir)
     lines = K.table_stream(spark, tables_dir, "rating_lines", max_files_per_trigger)
-    clean = lines.select(*LINE_COLUMNS, strip_one_cr("line").alias("clean"))
-    movie, rating, user = rating_fields("clean")
-    staged = clean.select("*", movie.alias("movie_id"), rating.alias("rating"), user.alias("user_id"),
-                          F.when(movie.isNull(), BAD).otherwise(GOOD).alias("status"))
-    K.run(K.start_append(staged, name, out_dir, checkpoint_dir, partition_by=["status"]))
-    body, _ = _staged_rating_lines(spark, name, out_dir)
-    return body.where(F.col("status") == GOOD).select(
-        "line_id", "file_name", "line_no", "movie_id", "rating", "user_id"
-    )
+    K.run(start_ingest(lines, name, out_dir, checkpoint_dir))
+    return stored_lines(spark, name, GOOD, out_dir).select("line_id", "file_name", "line_no", "movie_id", "rating", "user_id")
 
 
 def ratings_stream_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bad lines of the rating stream so far, with file name, line number and text."""
-    body, _ = _staged_rating_lines(spark, K.stream_name("ratings_ingest", tables_dir), out_dir)
-    return body.where(F.col("status") == BAD).select("line_id", "file_name", "line_no", "line")
+    name = K.stream_name("ratings_ingest", tables_dir)
+    return stored_lines(spark, name, BAD, out_dir).select("line_id", "file_name", "line_no", "line")

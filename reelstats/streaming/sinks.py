@@ -1,4 +1,4 @@
-"""Stream plumbing: file-stream sources, changelog sinks and the current-table view."""
+"""Stream plumbing: file-stream sources, tables merged by key with each batch, changelogs and the current-table view."""
 
 from __future__ import annotations
 
@@ -165,7 +165,7 @@ def start_merge(rows: DataFrame, name: str, keys: list[str], newest: list[str],
 
 
 def start_append(rows: DataFrame, name: str, out_dir: str | None = None, checkpoint_dir: str | None = None,
-                 available_now: bool = True, partition_by: list[str] | None = None) -> StreamingQuery:
+                 available_now: bool = True) -> StreamingQuery:
     """Append rows to a Parquet table with Spark's exactly-once file sink."""
     spark = rows.sparkSession
     path = join_path(out_dir or output_root(spark), "streams", name, "rows")
@@ -174,23 +174,11 @@ def start_append(rows: DataFrame, name: str, out_dir: str | None = None, checkpo
         .option("path", path)
         .option("checkpointLocation", stream_checkpoint_path(spark, name, out_dir, checkpoint_dir))
         .queryName(name)
-        .partitionBy(*(partition_by or []))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def appended_rows(spark: SparkSession, name: str, schema, out_dir: str | None = None) -> DataFrame:
-    """Rows committed by ``start_append`` (only files listed in the sink's commit log)."""
-    path = join_path(out_dir or output_root(spark), "streams", name, "rows")
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in NOTHING_YET:
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def current(spark: SparkSession, name: str, keys: list[str], values: list[str], schema, out_dir: str | None = None) -> DataFrame:
     """Latest value of every key in a changelog: the row from the highest batch id.
 

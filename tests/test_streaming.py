@@ -116,6 +116,29 @@ def test_late_header_still_dropped(spark, tmp_path):
     assert J.ratings_stream_quarantine(spark, src, out_dir=out).count() == 0
 
 
+def test_late_header_that_looks_like_a_rating(spark, tmp_path):
+    # Made-up lines: "1,3,7" is line 1 of a.csv, but arrives after two parts with lines equal to it; b.csv keeps its own.
+    src, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    table, schema = os.path.join(src, "rating_lines.parquet"), "line_id long, file_name string, line_no long, line string"
+    batches = [
+        [(1, "a.csv", 2, "1,3,7\r"), (2, "b.csv", 2, "1,3,7"), (3, "a.csv", 3, "2,4,7")],
+        [(4, "a.csv", 4, "1,3,7"), (5, "a.csv", 5, "junk"), (6, None, 6, "5,5,5")],
+        [(7, "a.csv", 1, "1,3,7"), (8, "a.csv", 6, "3,5,8"), (9, "a.csv", 7, "1,3,7")],
+    ]
+    after = [{1, 2, 3}, {1, 2, 3, 4, 6}, {2, 3, 6, 8}]
+    for rows, ids in zip(batches, after):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table)
+        good = J.ratings_stream_ingest(spark, src, out_dir=out).collect()
+        assert sorted(r.line_id for r in good) == sorted(ids)
+    assert [(r.line_id, r.line) for r in J.ratings_stream_quarantine(spark, src, out_dir=out).collect()] == [(5, "junk")]
+
+
+def test_stream_ingest_over_many_batches(spark, odd_dir, tmp_path):
+    src = _split_table(spark, odd_dir, "rating_lines", 4, "line_no")
+    got = J.ratings_stream_ingest(spark, src, out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
+    assert_same(got, duckdb_result(odd_dir, feeds.RATINGS_CSV_INGEST_SQL))
+
+
 def test_word_and_parity_counts_any_order_and_batching(spark, odd_dir, tmp_path):
     from pyspark.sql import functions as F
 
