@@ -65,8 +65,12 @@ def test_token_totals_follow_changes(spark, docs, tmp_path):
 
 def test_loaded_totals_are_exact(docs, encoding, tmp_path):
     found = token_totals.load_documents(docs, str(tmp_path / "ledger"), tokenizer.rank_path(), "v1").collect()
-    assert sum(r.tokens for r in found) == sum(len(tokenizer.encode(encoding, t or "")) for t in TEXTS)
-    assert sum(r.documents for r in found) == len(TEXTS)
+    want = {}
+    for i, text in enumerate(TEXTS):
+        source = None if i % 4 == 0 else f"s{i % 3}"
+        documents, tokens = want.get(source, (0, 0))
+        want[source] = documents + 1, tokens + len(encoding.encode_ordinary(text or ""))
+    assert {r.source: (r.documents, r.tokens) for r in found} == want and {(r.lang, r.tokenizer) for r in found} == {("en", "v1")}
 
 
 @pytest.mark.parametrize("shares", [None, {"s1": 0.5}])
