@@ -3,6 +3,8 @@ wide ids, repeatability, a planted low-rank matrix and the tuning minimum."""
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -159,3 +161,22 @@ def test_users_can_be_named_directly(spark, sf0001):
     for job in (Mo.chosen_user_recommendations, Mo.unseen_item_recommendations):
         found = job(spark, sf0001, users=[*known, -1], n=3).groupBy("user_id").count().collect()
         assert {tuple(r) for r in found} == {(u, 3) for u in known}
+
+
+def _shuffles_on_disk(spark) -> set[str]:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = [files.apply(i).getName() for i in range(files.size())]
+    return {n.split("_")[1] for n in names if n.startswith("shuffle_")}
+
+
+def test_training_leaves_few_shuffles_on_disk(spark):
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(40) for m in range(u % 3, 30, 3)]
+    data = spark.createDataFrame(rows, "_u int, _m int, rating double").checkpoint()
+    before = _shuffles_on_disk(spark)
+    model = Fz.als_estimator(Fz.AlsSetting(3, 0.1, 10), blocks=2).fit(data)
+    until = time.time() + 20
+    # Files go in the background; each of the 10 iterations writes two shuffles.
+    while len(_shuffles_on_disk(spark) - before) > 10 and time.time() < until:
+        time.sleep(0.5)
+    assert len(_shuffles_on_disk(spark) - before) <= 10
+    assert model.userFactors.count() == 40
