@@ -180,3 +180,12 @@ def test_training_leaves_few_shuffles_on_disk(spark):
         time.sleep(0.5)
     assert len(_shuffles_on_disk(spark) - before) <= 10
     assert model.userFactors.count() == 40
+
+
+def test_objective_fits_the_full_length_once(spark, sf0001, monkeypatch):
+    Mo.fitted(spark, sf0001, 0.8, Fz.AlsSetting(max_iter=3))
+    lengths, estimator = [], Fz.als_estimator
+    monkeypatch.setattr(Fz, "als_estimator", lambda s, *a, **b: lengths.append(s.max_iter) or estimator(s, *a, **b))
+    found = Mo.als_iteration_objective(spark, sf0001, 3, Fz.AlsSetting(max_iter=3)).orderBy("iteration").collect()
+    assert lengths == [1, 2] and [r.iteration for r in found] == [1, 2, 3]
+    assert found[0].objective > found[1].objective > found[2].objective
